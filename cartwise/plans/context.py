@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, interactions as inter, popularity, sampling, split
+from ..operators import cleaning, content, interactions as inter, popularity, sampling, split
 from ..session import Workspace, shared_dir
 from ..sources import tables
 
@@ -81,3 +81,38 @@ class PurchaseData:
     @cached_property
     def candidates(self) -> DataFrame:
         return sampling.eval_candidates(self.test, self.negatives).checkpoint(eager=True)
+
+    # --- content model -------------------------------------------------------
+
+    @cached_property
+    def stop_words(self) -> list[str]:
+        return content.stop_list(tables.stop_terms(self.spark, self.data_dir))
+
+    @cached_property
+    def n_products(self) -> int:
+        return self.catalog.count()
+
+    @cached_property
+    def texts(self) -> DataFrame:
+        return content.item_text(self.catalog)
+
+    @cached_property
+    def terms(self) -> DataFrame:
+        return content.item_terms(self.texts, self.stop_words).checkpoint(eager=True)
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        return content.term_vocabulary(self.terms, self.n_products).checkpoint(eager=True)
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        return content.tfidf_vectors(self.terms, self.vocabulary).checkpoint(eager=True)
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return content.customer_profiles(self.interactions, self.vectors).checkpoint(eager=True)
+
+    @cached_property
+    def similar(self) -> DataFrame:
+        return content.similar_products(self.profiles, self.vectors, self.catalog,
+                                        self.vocabulary).checkpoint(eager=True)

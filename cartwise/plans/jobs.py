@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, evaluation, interactions as inter, popularity, requests, sampling
+from ..operators import cleaning, content, evaluation, interactions as inter, popularity, requests, sampling
 from ..sources import tables
 from .context import PurchaseData
 
@@ -169,3 +169,77 @@ def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = requests.valid_requests(requests.validate_requests(tables.rec_requests(spark, data_dir)),
                                     popularity.MODEL_NAME)
     return popularity.recommend_popular(valid, d.popularity)
+
+
+# --- content model ---------------------------------------------------------------
+
+def item_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PurchaseData(spark, data_dir).texts
+
+
+def item_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PurchaseData(spark, data_dir).terms
+
+
+def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PurchaseData(spark, data_dir).vocabulary
+
+
+def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PurchaseData(spark, data_dir).vectors
+
+
+def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PurchaseData(spark, data_dir).profiles
+
+
+def profile_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = PurchaseData(spark, data_dir)
+    return content.profile_top_terms(d.profiles, d.vocabulary)
+
+
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PurchaseData(spark, data_dir).similar
+
+
+def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored vectors of every product named in any request's ignore list."""
+    d = PurchaseData(spark, data_dir)
+    wanted = (tables.rec_requests(spark, data_dir)
+              .select(F.explode("ignore_products").alias("product_id"))
+              .filter(F.col("product_id").isNotNull()).distinct())
+    return d.vectors.join(wanted, "product_id", "left_semi")
+
+
+def recommend_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = PurchaseData(spark, data_dir)
+    valid = requests.valid_requests(requests.validate_requests(tables.rec_requests(spark, data_dir)),
+                                    content.MODEL_NAME)
+    return content.recommend_from_similar(valid, d.similar)
+
+
+def content_recommendations_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = PurchaseData(spark, data_dir)
+    return content.recommendations_unbought(d.similar, d.interactions)
+
+
+def _content_positions(d: PurchaseData) -> DataFrame:
+    return evaluation.hit_positions(evaluation.score_by_pair(d.candidates, d.similar))
+
+
+def content_hit_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _content_positions(PurchaseData(spark, data_dir))
+
+
+def content_customer_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.customer_recall(_content_positions(PurchaseData(spark, data_dir)))
+
+
+def content_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole job: fit the content model and measure recall at 5 and 10."""
+    d = PurchaseData(spark, data_dir, "content_evaluation")
+    d.work.write(d.vocabulary, "vocabulary")
+    d.work.write(d.vectors, "product_vectors")
+    d.work.write(d.profiles, "customer_profiles")
+    per_customer = d.work.write(evaluation.customer_recall(_content_positions(d)), "customer_metrics")
+    return d.work.write(evaluation.global_recall(per_customer, content.MODEL_NAME), "global_metrics")
