@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, content, interactions as inter, popularity, sampling, split
+from ..operators import cleaning, content, factorization, interactions as inter, popularity, sampling, split
 from ..session import Workspace, shared_dir
 from ..sources import tables
 
@@ -116,3 +116,20 @@ class PurchaseData:
     def similar(self) -> DataFrame:
         return content.similar_products(self.profiles, self.vectors, self.catalog,
                                         self.vocabulary).checkpoint(eager=True)
+
+    # --- SVD model -----------------------------------------------------------
+
+    @cached_property
+    def matrix(self) -> DataFrame:
+        return factorization.interaction_matrix(self.train).checkpoint(eager=True)
+
+    @cached_property
+    def factors(self) -> factorization.Factors:
+        f = factorization.truncated_svd(self.matrix)
+        return factorization.Factors(f.sigma, f.customers.checkpoint(eager=True),
+                                     f.products.checkpoint(eager=True))
+
+    @cached_property
+    def candidate_scores(self) -> DataFrame:
+        pairs = self.candidates.select("customer_id", F.col("candidate_id").alias("product_id"))
+        return factorization.svd_scores(self.factors, pairs).checkpoint(eager=True)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, content, evaluation, interactions as inter, popularity, requests, sampling
+from ..operators import (cleaning, content, evaluation, factorization, interactions as inter, popularity,
+                         requests, sampling)
 from ..sources import tables
 from .context import PurchaseData
 
@@ -243,3 +244,121 @@ def content_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     d.work.write(d.profiles, "customer_profiles")
     per_customer = d.work.write(evaluation.customer_recall(_content_positions(d)), "customer_metrics")
     return d.work.write(evaluation.global_recall(per_customer, content.MODEL_NAME), "global_metrics")
+
+
+# --- SVD model -----------------------------------------------------------------
+
+def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PurchaseData(spark, data_dir).matrix
+
+
+def svd_singular_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return factorization.singular_values(PurchaseData(spark, data_dir).factors)
+
+
+def svd_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return factorization.factor_table(PurchaseData(spark, data_dir).factors)
+
+
+def randomized_svd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank-10 factors by the distributed randomized method, in the same layout as svd_factors."""
+    d = PurchaseData(spark, data_dir)
+    return factorization.factor_table(factorization.randomized_svd(d.matrix))
+
+
+def svd_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PurchaseData(spark, data_dir).candidate_scores
+
+
+def recommend_svd(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = PurchaseData(spark, data_dir)
+    valid = requests.valid_requests(requests.validate_requests(tables.rec_requests(spark, data_dir)),
+                                    factorization.MODEL_NAME)
+    return factorization.recommend_svd(d.factors, valid)
+
+
+def svd_recommendations_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = PurchaseData(spark, data_dir)
+    return factorization.recommend_unbought(d.factors, d.interactions, topn=10)
+
+
+def _svd_positions(d: PurchaseData) -> DataFrame:
+    return evaluation.hit_positions(evaluation.score_by_pair(d.candidates, d.candidate_scores))
+
+
+def svd_hit_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _svd_positions(PurchaseData(spark, data_dir))
+
+
+def svd_customer_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.customer_recall(_svd_positions(PurchaseData(spark, data_dir)))
+
+
+def svd_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole job: fit the SVD on train, write its factors, measure recall at 5 and 10."""
+    d = PurchaseData(spark, data_dir, "svd_evaluation")
+    d.work.write(factorization.singular_values(d.factors), "singular_values")
+    d.work.write(factorization.factor_table(d.factors), "factors")
+    per_customer = d.work.write(evaluation.customer_recall(_svd_positions(d)), "customer_metrics")
+    return d.work.write(evaluation.global_recall(per_customer, factorization.MODEL_NAME), "global_metrics")
+
+
+# --- all models ------------------------------------------------------------------
+
+def _per_customer_by_model(d: PurchaseData) -> list[tuple[str, DataFrame]]:
+    pop_scores = d.popularity.select("product_id", F.col("purchase_count").alias("score"))
+    return [
+        (popularity.MODEL_NAME,
+         evaluation.customer_recall(evaluation.hit_positions(evaluation.score_by_product(d.candidates, pop_scores)))),
+        (content.MODEL_NAME, evaluation.customer_recall(_content_positions(d))),
+        (factorization.MODEL_NAME, evaluation.customer_recall(_svd_positions(d))),
+    ]
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall of all three models on one split and one set of negatives."""
+    d = PurchaseData(spark, data_dir, "compare_models")
+    rows = None
+    for name, per_customer in _per_customer_by_model(d):
+        written = d.work.write(per_customer, f"customer_metrics_{name.lower().replace(' ', '_')}")
+        row = evaluation.global_recall(written, name)
+        rows = row if rows is None else rows.unionByName(row)
+    return d.work.write(rows, "comparison")
+
+
+def model_customer_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = PurchaseData(spark, data_dir)
+    out = None
+    for name, per_customer in _per_customer_by_model(d):
+        ranked = evaluation.ranked_customers(per_customer.checkpoint(eager=True), name)
+        out = ranked if out is None else out.unionByName(ranked)
+    return out
+
+
+def recommendation_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve every valid request with its model; verbose requests get product details."""
+    d = PurchaseData(spark, data_dir, "recommendation_batch")
+    validated = d.work.write(requests.validate_requests(tables.rec_requests(spark, data_dir)), "requests")
+    d.work.write(requests.rejected_requests(validated), "rejected_requests")
+    answers = serve_requests(d, requests.valid_requests(validated))
+    return d.work.write(answers, "recommendations")
+
+
+def serve_requests(d: PurchaseData, valid: DataFrame) -> DataFrame:
+    """Answers of the three models to valid requests, with details when verbose."""
+    parts = [
+        (popularity.MODEL_NAME, lambda r: popularity.recommend_popular(r, d.popularity)),
+        (content.MODEL_NAME, lambda r: content.recommend_from_similar(r, d.similar)),
+        (factorization.MODEL_NAME, lambda r: factorization.recommend_svd(d.factors, r)),
+    ]
+    out = None
+    for name, answer in parts:
+        part = answer(valid.filter(F.col("model") == name)).withColumn("model", F.lit(name))
+        out = part if out is None else out.unionByName(part)
+    flags = valid.select("request_id", "verbose")
+    details = d.catalog.select("product_id", "prod_name", "prod_cat", "prod_attr")
+    joined = out.join(flags, "request_id").join(details, "product_id", "left")
+    show = F.coalesce(F.col("verbose"), F.lit(False))
+    return joined.select("request_id", "customer_id", "model", "rank", "product_id", "score",
+                         *[F.when(show, F.col(c)).cast("string").alias(c) for c in ("prod_name", "prod_cat",
+                                                                                     "prod_attr")])
