@@ -73,7 +73,9 @@ def negative_samples(test: DataFrame, interactions: DataFrame, catalog: DataFram
     numbered = numbered_catalog(catalog).checkpoint(eager=True)
     n_products = numbered.count()
     pairs = test.select("customer_id", "product_id").distinct()
-    bought_n = interactions.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_bought"))
+    interactions = interactions.select("customer_id", "product_id").distinct()
+    bought_n = (interactions.join(numbered.select("product_id"), "product_id", "left_semi")
+                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_bought")))
     pairs = pairs.join(bought_n, "customer_id", "left").withColumn(
         "_pool", F.lit(n_products) - F.coalesce(F.col("_bought"), F.lit(0)))
     pairs = pairs.checkpoint(eager=True)

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (cleaning, content, evaluation, factorization, interactions as inter, popularity,
-                         requests, sampling)
+from ..operators import (cleaning, content, encoding, evaluation, factorization, interactions as inter,
+                         popularity, requests, sampling, saved_split)
+from ..sources.csv import csv_scan, csv_sink
 from ..sources import tables
 from .context import PurchaseData
 
@@ -362,3 +363,111 @@ def serve_requests(d: PurchaseData, valid: DataFrame) -> DataFrame:
     return joined.select("request_id", "customer_id", "model", "rank", "product_id", "score",
                          *[F.when(show, F.col(c)).cast("string").alias(c) for c in ("prod_name", "prod_cat",
                                                                                      "prod_attr")])
+
+
+# --- categorical encoding --------------------------------------------------------
+
+def _labelled(spark: SparkSession, data_dir: str):
+    labelled = tables.labelled_buys(spark, data_dir)
+    codes = encoding.category_codes(labelled).checkpoint(eager=True)
+    coded = encoding.with_codes(labelled, codes)
+    model = encoding.encoding_pipeline().fit(coded)
+    return codes, coded, model
+
+
+def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encoding.category_codes(tables.labelled_buys(spark, data_dir))
+
+
+def frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, coded, model = _labelled(spark, data_dir)
+    return encoding.frequency_index(coded, model)
+
+
+def one_hot_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, coded, model = _labelled(spark, data_dir)
+    indexed = model.stages[0].transform(coded)
+    return encoding.one_hot_positions(indexed, encoding.fitted_widths(model))
+
+
+def labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole encoding job: write the examples, the codes, the indexes and the fitted pipeline."""
+    d = PurchaseData(spark, data_dir, "labelled_examples")
+    codes, coded, model = _labelled(spark, data_dir)
+    d.work.write(codes, "category_codes")
+    d.work.write(encoding.frequency_index(coded, model), "frequency_index")
+    model.write().save(d.work.table_path("encoding_pipeline"))
+    indexed = model.stages[0].transform(coded)
+    positions = encoding.one_hot_positions(indexed, encoding.fitted_widths(model))
+    return d.work.write(encoding.sparse_features(positions), "labelled_examples")
+
+
+def buy_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit buy ~ product + category + attribute on training rows; score the held-out rows."""
+    d = PurchaseData(spark, data_dir, "buy_propensity_model")
+    labelled = tables.labelled_buys(spark, data_dir)
+    codes = encoding.category_codes(labelled).checkpoint(eager=True)
+    model, scored = encoding.buy_propensity(labelled, codes)
+    model.write().save(d.work.table_path("buy_model"))
+    return scored
+
+
+# --- exporting and reusing splits ------------------------------------------------
+
+EXPORT_SCHEMA = "transaction_id long, purchase_count float, customer_id long, product_id long, " \
+                "prod_name string, prod_cat string, prod_attr string"
+SPLIT_CSV_SCHEMA = "customer_id long, product_id long, purchase_count double"
+
+
+def split_export_with_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write train and test with first-line details as headed CSV folders; return them read back."""
+    d = PurchaseData(spark, data_dir, "split_export")
+    rows = saved_split.export_with_details(d.split, d.interactions, d.clean)
+    out = None
+    for side in ("train", "test"):
+        path = d.work.table_path(f"{side}_csv")
+        csv_sink(rows.filter(F.col("split") == side).drop("split"), path)
+        back = csv_scan(spark, path, EXPORT_SCHEMA).withColumn("split", F.lit(side))
+        out = back if out is None else out.unionByName(back)
+    return out
+
+
+def split_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write train and test as headed CSV (no index column) and read them back with a schema."""
+    d = PurchaseData(spark, data_dir, "split_csv")
+    out = None
+    for side, rows in (("train", d.train), ("test", d.test)):
+        path = d.work.table_path(side)
+        csv_sink(rows.select("customer_id", "product_id", "purchase_count"), path)
+        back = csv_scan(spark, path, SPLIT_CSV_SCHEMA).withColumn("split", F.lit(side))
+        out = back if out is None else out.unionByName(back)
+    return out
+
+
+def saved_split_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload a saved split and attach purchase details by its row index; report unmatched indexes."""
+    d = PurchaseData(spark, data_dir, "saved_split_details")
+    details = saved_split.saved_split_details(tables.holdout_rows(spark, data_dir), d.clean)
+    written = d.work.write(details, "details")
+    d.work.write(saved_split.unmatched_count(written), "unmatched_report")
+    return written
+
+
+def saved_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = PurchaseData(spark, data_dir)
+    return saved_split.saved_split_audit(tables.holdout_rows(spark, data_dir), d.clean)
+
+
+def saved_split_popularity_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity recall on a split saved by an earlier run, taken as saved."""
+    d = PurchaseData(spark, data_dir)
+    saved = tables.holdout_rows(spark, data_dir)
+    test = saved.filter(F.col("split_name") == "test").select("customer_id", "product_id").distinct()
+    train = saved.filter(F.col("split_name") == "train").select("customer_id", "product_id").distinct()
+    bought = saved.select("customer_id", "product_id").distinct()
+    pop = saved.groupBy("product_id").agg(F.sum("purchase_count").alias("score"))
+    negatives = sampling.negative_samples(test, bought, d.catalog).checkpoint(eager=True)
+    candidates = sampling.eval_candidates(test, negatives)
+    scored = evaluation.score_by_product(candidates, pop, ignore=train)
+    per_customer = evaluation.customer_recall(evaluation.hit_positions(scored))
+    return evaluation.global_recall(per_customer, popularity.MODEL_NAME)
