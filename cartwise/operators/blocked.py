@@ -70,7 +70,21 @@ def top_k_rows(scores: np.ndarray, k: np.ndarray) -> list[np.ndarray]:
     return picks
 
 
-def _score_group(dim: int):
+def _pruned_candidates(lmat: np.ndarray, rmat: np.ndarray, terms: int, candidates: int) -> list[np.ndarray]:
+    """Per left row, the best ``candidates`` columns scored on its ``terms`` heaviest positions only."""
+    out = []
+    for row in lmat:
+        nz = np.flatnonzero(row)
+        if len(nz) > terms:
+            nz = nz[np.argsort(-np.abs(row[nz]), kind="stable")[:terms]]
+        rough = rmat[:, nz] @ row[nz]
+        out.append(top_k_rows(rough[None, :], np.array([candidates]))[0])
+    return out
+
+
+def _score_group(dim: int, prune: tuple[int, int] | None = None):
+    """Group scorer. ``prune`` = (terms, candidates) picks candidates with each
+    left row's heaviest positions only and scores just those exactly."""
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"_lk": [], "_rk": [], "score": [], "_k": []})
@@ -92,8 +106,14 @@ def _score_group(dim: int):
         for start in range(0, len(vec_rows), LEFT_CHUNK):
             chunk = vec_rows.iloc[start:start + LEFT_CHUNK]
             lmat = _dense(chunk["_idx"], chunk["_val"], dim)
-            scores = lmat @ rmat.T
             lkeys = lkeys_all[start:start + LEFT_CHUNK]
+            if prune is not None:
+                keep = _pruned_candidates(lmat, rmat, prune[0], prune[1])
+                scores = np.full((len(chunk), len(rkeys)), -np.inf)
+                for i, cols in enumerate(keep):
+                    scores[i, cols] = rmat[cols] @ lmat[i]
+            else:
+                scores = lmat @ rmat.T
             for i, lk in enumerate(lkeys):
                 cols = excluded.get(int(lk))
                 if cols:
@@ -114,13 +134,16 @@ def _score_group(dim: int):
 
 
 def blocked_top_k(left: DataFrame, right: DataFrame, dim: int, k, exclude: DataFrame | None = None,
-                  left_rows_per_batch: int = 2048, min_batches: int | None = None) -> DataFrame:
+                  left_rows_per_batch: int = 2048, min_batches: int | None = None,
+                  prune: tuple[int, int] | None = None) -> DataFrame:
     """Best k right rows per left row by dot product.
 
     left: (_lk long, _idx array<int>, _val array<double>) and optionally _k int
     (per-row k; otherwise ``k``). right: (_rk long, _idx, _val). exclude:
-    optional (_lk, _rk) pairs that must not be returned. Returns
-    (_lk, _rk, score, rank) with rank 1..k.
+    optional (_lk, _rk) pairs that must not be returned. ``prune`` =
+    (terms, candidates) makes the search approximate: candidates are chosen
+    using only each left row's heaviest ``terms`` positions, and only they
+    are scored exactly. Returns (_lk, _rk, score, rank) with rank 1..k.
     """
     spark = left.sparkSession
     n_left = left.count()
@@ -150,7 +173,7 @@ def blocked_top_k(left: DataFrame, right: DataFrame, dim: int, k, exclude: DataF
     right_side = right_side.withColumn("_lb", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
     scored = (left_side.groupBy("_lb", "_rb")
               .cogroup(right_side.groupBy("_lb", "_rb"))
-              .applyInPandas(_score_group(dim), _OUT))
+              .applyInPandas(_score_group(dim, prune), _OUT))
     w = Window.partitionBy("_lk").orderBy(F.round("score", 9).desc(), F.col("_rk").asc())
     ranked = scored.withColumn("rank", F.row_number().over(w))
     if constant_k:

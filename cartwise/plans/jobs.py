@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (cleaning, content, encoding, evaluation, factorization, interactions as inter,
-                         popularity, requests, sampling, saved_split)
+from ..operators import (approx, cleaning, content, encoding, evaluation, factorization, interactions as inter,
+                         incremental, popularity, requests, sampling, saved_split)
 from ..sources.csv import csv_scan, csv_sink
 from ..sources import tables
 from .context import PurchaseData
+from ..session import Workspace
 
 
 # --- cleaning and interactions ---------------------------------------------
@@ -471,3 +472,49 @@ def saved_split_popularity_evaluation(spark: SparkSession, data_dir: str) -> Dat
     scored = evaluation.score_by_product(candidates, pop, ignore=train)
     per_customer = evaluation.customer_recall(evaluation.hit_positions(scored))
     return evaluation.global_recall(per_customer, popularity.MODEL_NAME)
+
+
+# --- incremental merges ------------------------------------------------------------
+
+def merge_catalog_batches(spark: SparkSession, old_batch: DataFrame, new_batch: DataFrame) -> DataFrame:
+    """Write the catalog of the old batch of raw lines, then upsert the new batch into it."""
+    work = Workspace(spark, "catalog_merge")
+    old_clean = cleaning.clean_transactions(old_batch)
+    applied = work.write(old_clean.select("transaction_id"), "applied_v1")
+    catalog = work.write(cleaning.item_catalog(old_clean), "catalog_v1")
+    lines = incremental.new_lines(new_batch, applied)
+    merged = work.write(incremental.merge_catalog(catalog, lines), "catalog_v2")
+    work.write(applied.unionByName(lines.select("transaction_id")), "applied_v2")
+    return merged.drop("first_transaction_id")
+
+
+def merge_interaction_batches(spark: SparkSession, old_batch: DataFrame, new_batch: DataFrame) -> DataFrame:
+    """Write interactions of the old batch of raw lines, then upsert the new batch into them."""
+    work = Workspace(spark, "interactions_merge")
+    old_clean = cleaning.clean_transactions(old_batch)
+    applied = work.write(old_clean.select("transaction_id"), "applied_v1")
+    pairs = work.write(inter.customer_product_pairs(old_clean), "pairs_v1")
+    work.write(incremental.interactions_from_pairs(pairs), "interactions_v1")
+    lines = incremental.new_lines(new_batch, applied)
+    merged_pairs = work.write(incremental.merge_pairs(pairs, lines), "pairs_v2")
+    work.write(applied.unionByName(lines.select("transaction_id")), "applied_v2")
+    return work.write(incremental.interactions_from_pairs(merged_pairs), "interactions_v2")
+
+
+# --- approximate answers -------------------------------------------------------------
+
+def approx_products_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_products_per_customer(PurchaseData(spark, data_dir).clean)
+
+
+def approx_popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.top_popular(PurchaseData(spark, data_dir).interactions, 100)
+
+
+def approx_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_funnel_counts(PurchaseData(spark, data_dir).clean)
+
+
+def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = PurchaseData(spark, data_dir)
+    return approx.approx_similar_products(d.profiles, d.vectors, d.catalog, d.vocabulary)
