@@ -61,9 +61,15 @@ def unpurchased_products(customers: DataFrame, catalog: DataFrame, interactions:
 
 
 def _draws(products: DataFrame, numbered: DataFrame, n_products: int, prefix: int) -> DataFrame:
-    """(product_id, _j, negative_id) for j < prefix: the catalog product at H(p, j) mod P."""
+    """(product_id, negative_id, _j): each distinct catalog product among the draws
+    H(p, j) mod P, j < prefix, with the first j that drew it.
+
+    Repeats are removed here, once per product, rather than once per test
+    pair after the expansion to pairs.
+    """
     drawn = products.select("product_id", F.explode(F.sequence(F.lit(0), F.lit(prefix - 1))).alias("_j"))
     drawn = drawn.withColumn("idx", F.pmod(stable_hash(F.col("product_id"), F.col("_j")), F.lit(n_products)))
+    drawn = drawn.groupBy("product_id", "idx").agg(F.min("_j").alias("_j"))
     return drawn.join(numbered.select("idx", F.col("product_id").alias("negative_id")), "idx").drop("idx")
 
 
@@ -100,8 +106,7 @@ def negative_samples(test: DataFrame, interactions: DataFrame, catalog: DataFram
         products = todo.select("product_id").distinct()
         draws = _draws(products, numbered, n_products, prefix)
         cand = (todo.join(draws, "product_id")
-                .join(bought_pairs, ["customer_id", "negative_id"], "left_anti")
-                .groupBy("customer_id", "product_id", "negative_id").agg(F.min("_j").alias("_j")))
+                .join(bought_pairs, ["customer_id", "negative_id"], "left_anti"))
         w = Window.partitionBy("customer_id", "product_id").orderBy("_j")
         ranked = cand.withColumn("sample_rank", F.row_number().over(w)).filter(F.col("sample_rank") <= size)
         counted = ranked.withColumn("_got", F.count(F.lit(1)).over(Window.partitionBy("customer_id", "product_id")))
