@@ -52,6 +52,13 @@ class Factors:
     sigma: list[float]
     customers: DataFrame
     products: DataFrame
+    cached_rows: object = None
+
+    def release(self) -> None:
+        """Drop the cached matrix rows once both factor tables are materialised."""
+        if self.cached_rows is not None:
+            self.cached_rows.unpersist(False)
+            self.cached_rows = None
 
     def scaled_customers(self) -> DataFrame:
         """(customer_id, u * sigma), so a score is a plain dot product with v."""
@@ -71,7 +78,12 @@ def truncated_svd(matrix: DataFrame, k: int = RANK) -> Factors:
     dims = matrix.agg(F.max("row_index"), F.max("col_index")).first()
     n_rows, n_cols = int(dims[0]) + 1, int(dims[1]) + 1
     java_coords = callMLlibFunc("createCoordinateMatrix", entries, n_rows, n_cols)
-    svd = CoordinateMatrix(java_coords).toIndexedRowMatrix().computeSVD(k, computeU=True)
+    rows = CoordinateMatrix(java_coords).toIndexedRowMatrix()
+    # Each Lanczos step is one pass over the rows; keep them instead of
+    # regrouping the coordinates on every pass.
+    java_rows = rows._java_matrix_wrapper._java_model.rows()
+    java_rows.persist(spark.sparkContext._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK())
+    svd = rows.computeSVD(k, computeU=True)
     sigma = [float(x) for x in svd.s.toArray()]
     u_rows = callMLlibFunc("getIndexedRows", svd.U._java_matrix_wrapper._java_model)
     u_rows = MLUtils.convertVectorColumnsToML(u_rows, "vector")
@@ -84,7 +96,7 @@ def truncated_svd(matrix: DataFrame, k: int = RANK) -> Factors:
                                                StructField("v", ArrayType(DoubleType()))]))
     products = (matrix.select("col_index", "product_id").distinct().join(v_rows, "col_index")
                 .select("product_id", "v"))
-    return Factors(sigma, customers, products)
+    return Factors(sigma, customers, products, cached_rows=java_rows)
 
 
 def _uniform(*keys):

@@ -126,8 +126,10 @@ class PurchaseData:
     @cached_property
     def factors(self) -> factorization.Factors:
         f = factorization.truncated_svd(self.matrix)
-        return factorization.Factors(f.sigma, f.customers.checkpoint(eager=True),
-                                     f.products.checkpoint(eager=True))
+        fixed = factorization.Factors(f.sigma, f.customers.checkpoint(eager=True),
+                                      f.products.checkpoint(eager=True))
+        f.release()
+        return fixed
 
     @cached_property
     def candidate_scores(self) -> DataFrame:
