@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import exact_dedup, language, packing, pieces, quality, shards, vector_search, warc
+from cartwise.llm import (exact_dedup, language, packing, pieces, quality, shards, substring_dedup, vector_search,
+                          warc)
 from cartwise.session import Workspace
 
 
@@ -101,3 +102,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     """The k vectors of highest inner product for every fiftieth embedding."""
     vectors = read(spark, data_dir, "embeddings").select("vec_id", vector_search.quantised("embedding").alias("vector"))
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), k)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that occur earlier."""
+    found = substring_dedup.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.kept", 256).alias("kept_sha256"))
