@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import (exact_dedup, language, packing, pieces, quality, shards, substring_dedup, vector_search,
+from cartwise.llm import (exact_dedup, jaccard_join, language, packing, pieces, quality, shards, substring_dedup, vector_search,
                           warc)
 from cartwise.session import Workspace
 
@@ -108,3 +108,9 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 20 words that occur earlier."""
     found = substring_dedup.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to, named by its smallest doc_id."""
+    found = jaccard_join.near_duplicates(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
