@@ -6,9 +6,9 @@ symbol named by the pair. Names are hashes of what they stand for, so all tasks
 agree on them, and merging looks only at neighbours. Equal passages therefore
 hold equal symbols, except within a few words of their ends.
 
-So each window of ``WINDOW`` words is represented by one interior symbol. Only
-windows whose symbol occurs elsewhere can repeat; those alone are compared as
-wholes. A word is removed if it lies in a window whose words also start earlier:
+So each window of ``WINDOW`` words is represented by one interior symbol, told
+apart from others of its name by the words close around it. Only windows whose
+symbol occurs elsewhere can repeat; those alone are compared as wholes. A word is removed if it lies in a window whose words also start earlier:
 in a smaller doc_id, or before in the same document.
 
 A null text has no words. Rows with the same doc_id count as one document, so
@@ -61,6 +61,10 @@ def window_symbols(words: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.
     if not len(at):
         return at, at, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     names, starts = symbols(words, docs)
+    near = runs(words, 2 * MARGIN + 1)  # the words from MARGIN before a symbol's first to MARGIN after it
+    known = np.flatnonzero((starts >= MARGIN) & (starts - MARGIN < len(near)))
+    names = names.copy()
+    names[known] = mix(names[known] * _PAIR + near[starts[known] - MARGIN])
     before = np.zeros(len(words) + 2, np.int64)  # symbols that start before each word
     before[starts + 1] = 1
     before[-1] = 1  # the end of the block ends the last symbol
