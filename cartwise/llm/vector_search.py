@@ -14,8 +14,6 @@ repeated id counts once for each of its rows. An empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -55,28 +53,24 @@ def _segments(ids: np.ndarray, matrix: np.ndarray) -> dict:
             "values": value[order].astype("<f8").tobytes()}
 
 
-SEGMENTS = "ids binary, width int, levels array<double>, starts array<long>, rows binary, dims binary, values binary"
+SEGMENTS = "block long, ids binary, width int, levels array<double>, starts array<long>, rows binary, dims binary, values binary"
+SCHEMA = pa.schema({"block": pa.int64(), "ids": pa.binary(), "width": pa.int32(), "levels": pa.list_(pa.float64()),
+                    "starts": pa.list_(pa.int64()), "rows": pa.binary(), "dims": pa.binary(), "values": pa.binary()})
 
 
 def build_index(vectors: DataFrame, block: int = BLOCK_VECTORS) -> DataFrame:
     """One row of segments for each block of (vec_id, vector) rows."""
 
-    def index(table: pa.Table) -> pa.Table:
+    def index(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by("vec_id").combine_chunks()
-        ids = table["vec_id"].to_numpy()
-        matrix = _matrix(table["vector"].combine_chunks())
-        return pa.Table.from_pylist([_segments(ids, matrix)], schema=_schema())
+        segments = _segments(table["vec_id"].to_numpy(), _matrix(table["vector"].combine_chunks()))
+        return pa.Table.from_pylist([{"block": key[0].as_py(), **segments}], schema=SCHEMA)
 
     blocks = -(-vectors.count() // block) or 1
     spread = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)))
     return spread.groupBy("block").applyInArrow(index, SEGMENTS)
 
 
-def _schema() -> pa.Schema:
-    return pa.schema({"ids": pa.binary(), "width": pa.int32(), "levels": pa.list_(pa.float64()), "starts": pa.list_(pa.int64()),
-                      "rows": pa.binary(), "dims": pa.binary(), "values": pa.binary()})
-
-
 def search_block(block: dict, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, ...]]:
     """The best k of one block for each query: (query ids, vector ids, scores)."""
     ids = np.frombuffer(block["ids"], "<i8")
@@ -131,17 +125,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
              .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries")))  # BLOCK_QUERIES rows on average
     pairs = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(asked, "part")
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(len(batch)):
-                row = batch.slice(at, 1)
-                asked = row.column("queries").flatten()
-                block = row.drop_columns(["queries", "part"]).to_pylist()[0]
-                results = search_block(block, asked.field("vec_id").to_numpy(), _matrix(asked.field("vector")), k)
-                if results:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*results)],
-                                                     names=["query_id", "vec_id", "score"])
+    def search(table: pa.Table) -> pa.Table:
+        asked = table["queries"].combine_chunks().flatten()
+        block = table.drop_columns(["queries", "part"]).to_pylist()[0]
+        results = search_block(block, asked.field("vec_id").to_numpy(), _matrix(asked.field("vector")), k)
+        return pa.table([np.concatenate(c) for c in zip(*results)], names=["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = pairs.mapInArrow(search, RESULT)
+    # One pair of blocks is one group, so a task holds no more than that at a time.
+    found = pairs.repartition("part", "block").groupBy("part", "block").applyInArrow(search, RESULT)
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
