@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Callable
 
 import ahocorasick
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"
-CACHED_WORDS = 300_000  # words whose ids a worker remembers; then it starts anew
+CACHED_WORDS = 600_000  # words whose ids a worker remembers; then it starts anew
 CACHED_PAIRS = 400_000
 LONGEST_CACHED = 48
 
@@ -41,13 +42,14 @@ class PieceTable:
         self.rank = {self.names[k]: (-library.get_score(k), k) for k in merged}
         self.size = [len(name) for name in self.names]
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.fits: dict[int, dict[int, bool]] = {k: {} for k in merged}
+        self.pairs = 0
         self.automaton = ahocorasick.Automaton()
         for k in merged:
-            self.automaton.add_word(self.names[k], k)
+            self.automaton.add_word(self.names[k], (self.size[k], k, self.fits[k]))
         self.automaton.make_automaton()
         #: No token joins a word to a blank after it, so words are encoded one by one.
         self.by_word = not any(re.search(f"[^{BLANK}]{BLANK}", self.names[k]) for k in merged)
-        self.fits: dict[int, bool] = {}
         self.words = _Words(self)
         surface = [n.replace(BLANK, " ").encode() for n in self.names]
         for k in range(size):
@@ -72,27 +74,28 @@ class PieceTable:
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
 
     def _fit(self, left: int, right: int) -> bool:
-        key = left << 32 | right
-        known = self.fits.get(key)
-        if known is None:
-            if len(self.fits) >= CACHED_PAIRS:
-                self.fits.clear()
-            pair = [self.names[left], self.names[right]]
-            known = self.fits[key] = self._merged("".join(pair)) == pair
+        """Whether two tokens side by side stay as they are; remembered by the right one."""
+        if self.pairs >= CACHED_PAIRS:
+            self.pairs = 0
+            for known in self.fits.values():
+                known.clear()
+        self.pairs += 1
+        pair = [self.names[left], self.names[right]]
+        known = self.fits[right][left] = self._merged("".join(pair)) == pair
         return known
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of a text whose blanks are written out, from the last token of each prefix."""
-        last: list[int | None] = [None] * (len(word) + 1)
-        for end, token in self.automaton.iter(word):
-            if last[end + 1] is None:
-                before = last[end + 1 - self.size[token]]  # None: the text's start, or a character without a token
-                if before is None or self._fit(before, token):
+        last = [-1] * (len(word) + 1)  # -1: the text's start, or a character without a token
+        for end, (size, token, fits) in self.automaton.iter(word):
+            if last[end + 1] < 0:
+                before = last[end + 1 - size]
+                if before < 0 or (fits[before] if before in fits else self._fit(before, token)):
                     last[end + 1] = token
         ids, at = [], len(word)
         while at:
             token = last[at]
-            if token is None:
+            if token < 0:
                 ids += [self.bytes[b] for b in reversed(word[at - 1].encode())]
                 at -= 1
             else:
@@ -101,19 +104,19 @@ class PieceTable:
         return ids[::-1]
 
     def encode(self, text: str) -> bytes:
-        """Ids as 32-bit little-endian integers."""
+        """Ids as 32-bit integers."""
         if not text:
             return b""
         if self.by_word and "  " not in text and text[0] != " " and BLANK not in text:
             return b"".join(map(self.words.__getitem__, text.split(" ")))
         whole = BLANK + text.replace(" ", BLANK)
         words = re.findall(f"{BLANK}+[^{BLANK}]*", whole) if self.by_word else [whole]
-        return b"".join(np.array(self.encode_word(w), "<i4").tobytes() for w in words)
+        return b"".join(array("i", self.encode_word(w)).tobytes() for w in words)
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         parts = [self.encode(t) if t else b"" for t in texts.to_pylist()]
         offsets = np.cumsum([0] + [len(p) // 4 for p in parts]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), np.int32)))
 
     def decode_batch(self, ids: pa.ListArray) -> pa.Array:
         """Texts of id lists; bytes that are no UTF-8 become U+FFFD."""
@@ -140,7 +143,7 @@ class _Words(dict):
         self.table = table
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.table.encode_word(BLANK + word), "<i4").tobytes()
+        ids = array("i", self.table.encode_word(BLANK + word)).tobytes()
         if len(word) <= LONGEST_CACHED:
             if len(self) >= CACHED_WORDS:
                 self.clear()
