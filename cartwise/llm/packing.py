@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 CAPACITY = 2048
 END_ID = 0
 GROUP_PIECES = 32_768
+EXCHANGES = 500  # of the local search in a group, and the bins that it looks at for each
+NEIGHBOURS = 128
 CACHED_WORDS = 300_000
 LONGEST_CACHED = 48
 
@@ -133,39 +135,36 @@ class Bins:
                 levels |= 1 << (room - size)
 
     def empty_bins(self) -> None:
-        """Try to run the least filled bins dry, one after the other."""
-        needed = -(-sum(self.fill) // self.capacity)
-        for source in sorted(range(len(self.fill)), key=self.fill.__getitem__):
-            used = sum(f > 0 for f in self.fill)
-            room = used * self.capacity - sum(self.fill) - (self.capacity - self.fill[source])
-            if used <= needed or room < self.fill[source]:
-                return  # the others have not enough room for what this bin holds
-            if not self._drain(source):
+        """Exchange documents among the least filled bins while the others could hold what one of them has."""
+        total = sum(self.lengths)
+        for _ in range(EXCHANGES):
+            fill = np.array(self.fill)
+            if (np.count_nonzero(fill) - 1) * self.capacity < total:
+                return
+            open_bins = np.flatnonzero((fill > 0) & (fill < self.capacity))
+            order = open_bins[np.argsort(fill[open_bins], kind="stable")][:NEIGHBOURS].tolist()
+            if not any(self._improve(source, order[n + 1 :]) for n, source in enumerate(order)):
                 return
 
-    def _drain(self, source: int) -> bool:
-        """Move or exchange documents out of one bin while that raises the sum of squared fills."""
-        others = [b for b in range(len(self.fill)) if 0 < self.fill[b] and b != source]
-        while self.held[source]:
-            best = (0, None)
-            room = np.array([self.capacity - self.fill[b] for b in others])
-            # What can come back in exchange: nothing, one document, or two of one bin.
-            back = [(at, ()) for at in range(len(others)) if room[at]]
-            back += [(at, (i,)) for at, b in enumerate(others) if room[at] for i in self.held[b]]
-            back += [(at, (i, j)) for at, b in enumerate(others) if room[at] and len(self.held[b]) <= 8
-                     for n, i in enumerate(self.held[b]) for j in self.held[b][:n]]
-            sizes = np.array([sum(self.lengths[i] for i in items) for _, items in back])
-            rooms = room[[at for at, _ in back]] if back else sizes
-            fills = self.capacity - rooms
-            for k in self.held[source]:
-                gain = self.lengths[k] - sizes
-                rise = np.where((gain > 0) & (gain <= rooms), 2 * gain * (fills + gain - self.fill[source]), 0)
-                if len(rise) and rise.max() > best[0]:
-                    best = (int(rise.max()), (k, back[int(rise.argmax())]))
-            if best[1] is None:
-                return False
-            k, (at, items) = best[1]
-            self._exchange(source, others[at], k, items)
+    def _improve(self, source: int, others: list[int]) -> bool:
+        """Make the exchange out of one bin into a fuller one that raises the sum of squared fills most."""
+        # What can come back for a document: nothing, one document, or two of one bin.
+        back = [(b, items) for b in others for items in [(), *((i,) for i in self.held[b]),
+                *((i, j) for n, i in enumerate(self.held[b]) for j in self.held[b][:n])]]
+        if not back:
+            return False
+        sizes = np.array([sum(self.lengths[i] for i in items) for _, items in back])
+        fills = np.array([self.fill[b] for b, _ in back])
+        best = (0, None, None)
+        for k in self.held[source]:
+            gain = self.lengths[k] - sizes
+            rise = np.where((gain > 0) & (fills + gain <= self.capacity), gain * (fills + gain - self.fill[source]), 0)
+            if rise.max() > best[0]:
+                best = (int(rise.max()), k, int(rise.argmax()))
+        if best[1] is None:
+            return False
+        target, items = back[best[2]]
+        self._exchange(source, target, best[1], items)
         return True
 
     def _exchange(self, source: int, target: int, k: int, items: tuple[int, ...]) -> None:

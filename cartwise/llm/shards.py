@@ -39,7 +39,8 @@ def balance(sizes: dict[int, int], shards: int, current: dict[int, int] | None =
     """The slot-to-shard map for these slot sizes, changing ``current`` as little as balance allows.
 
     Overfull shards give up slots until none can go without leaving them under
-    the mean. Freed and new slots go, largest first, to the emptiest shard.
+    the mean. Freed and new slots go, largest first, to the emptiest shard; single
+    slots then move from the fullest to the emptiest.
     """
     mean = sum(sizes.values()) / shards
     held: list[list[int]] = [[] for _ in range(shards)]
@@ -64,9 +65,25 @@ def balance(sizes: dict[int, int], shards: int, current: dict[int, int] | None =
         load, count, shard = heapq.heappop(loads)
         held[shard].append(slot)
         heapq.heappush(loads, (load + sizes.get(slot, 0), count + 1, shard))
+    _even_out([load for load, _, _ in sorted(loads, key=lambda x: x[2])], held, sizes)
     return {slot: shard for shard, own in enumerate(held) for slot in own}
 
 
+def _even_out(loads: list[int], held: list[list[int]], sizes: dict[int, int]) -> None:
+    """Move single slots from the fullest to the emptiest shard while that brings the two closer."""
+    while True:
+        full, empty = loads.index(max(loads)), loads.index(min(loads))
+        gap = loads[full] - loads[empty]
+        fitting = [s for s in held[full] if 0 < sizes.get(s, 0) < gap]
+        if not fitting:
+            return
+        slot = min(fitting, key=lambda s: abs(2 * sizes[s] - gap))
+        held[full].remove(slot)
+        held[empty].append(slot)
+        loads[full] -= sizes[slot]
+        loads[empty] += sizes[slot]
+
+
 def save_map(spark: SparkSession, folder: str, version: int, placed: dict[int, int]) -> DataFrame:
     """Write one version of the map beside the earlier ones and return it read back."""
     pairs = json.dumps([{"virtual_slot": k, "shard": v} for k, v in sorted(placed.items())])
