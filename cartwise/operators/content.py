@@ -28,6 +28,7 @@ MAX_DF = 0.5
 MAX_FEATURES = 5000
 TOP_SIMILAR = 1000
 TOP_TERMS = 20
+CANCELLED = 1e-12  # returns that cancel purchases leave no more than this share, from rounding
 MAX_STOP_TERMS = 100_000
 
 
@@ -89,7 +90,9 @@ def customer_profiles(interactions: DataFrame, vectors: DataFrame) -> DataFrame:
     totals = interactions.groupBy("customer_id").agg(F.sum("purchase_count").alias("_s"))
     sums = (interactions.join(vectors, "product_id")
             .groupBy("customer_id", "term")
-            .agg(F.sum(F.col("purchase_count") * F.col("weight")).alias("_acc")))
+            .agg(F.sum(F.col("purchase_count") * F.col("weight")).alias("_acc"),
+                 F.sum(F.abs(F.col("purchase_count") * F.col("weight"))).alias("_size"))
+            .filter(F.abs("_acc") > F.col("_size") * CANCELLED))
     raw = sums.join(totals.filter(F.col("_s") != 0), "customer_id").select(
         "customer_id", "term", (F.col("_acc") / F.col("_s")).alias("_raw"))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy("customer_id")))

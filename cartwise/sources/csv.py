@@ -1,13 +1,17 @@
 """Headed CSV in and out, for exchanging splits with other tools.
 
 Text is quoted with doubled quotes, so names holding commas, quotes or line
-breaks read back unchanged; white space is never trimmed.
+breaks read back unchanged; white space is never trimmed. An empty text is
+written as two quotes and a null as nothing, so each reads back as itself.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+EMPTY_MARK = "\x00"  # what a quoted empty text reads as, so that it isn't taken for a null
 
 CSV_OPTIONS = {
     "header": "true",
@@ -17,15 +21,16 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write df as a folder of headed CSV files."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS, emptyValue='""').csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder of headed CSV files with a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue=EMPTY_MARK).csv(path)
+    return df.select(*[F.when(F.col(f.name) == EMPTY_MARK, "").otherwise(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, StringType) else f.name for f in schema.fields])

@@ -84,7 +84,7 @@ class PurchaseStreamTables:
         self.pairs = BatchTable(spark, f"{root}/pairs", PAIRS)
         self.customers = BatchTable(spark, f"{root}/customers", CUSTOMERS)
         self.popularity = BatchTable(spark, f"{root}/popularity", POPULARITY_DELTA)
-        self.day_customers = BatchTable(spark, f"{root}/day_customers", DAY_CUSTOMERS, partition_by=["day"])
+        self.day_customers = BatchTable(spark, f"{root}/day_customers", DAY_CUSTOMERS)
         self.daily = BatchTable(spark, f"{root}/daily", DAILY_DELTA)
 
     @property
@@ -150,10 +150,10 @@ class PurchaseStreamTables:
         sums = dated.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"),
                                         F.sum(F.coalesce(F.col("purchase_count"), F.lit(0.0))).alias("units"))
         triples = dated.select("day", "product_id", "customer_id").distinct()
-        seen = (self.day_customers.read(before=batch_id)
-                .join(triples.select("day").distinct(), "day", "left_semi"))
+        days = [r.day for r in triples.select("day").distinct().collect()]  # calendar days, so few
+        seen = self.day_customers.read(before=batch_id).filter(F.col("day").isin(days))
         fresh = triples.join(seen, ["day", "product_id", "customer_id"], "left_anti")
-        self.day_customers.write(fresh, batch_id)
+        self.day_customers.write(fresh.sortWithinPartitions("day"), batch_id)
         counted = self.day_customers.batch(batch_id).groupBy(*keys).agg(F.count(F.lit(1)).alias("customers"))
         delta = sums.join(counted, keys, "left").select(*keys, "lines", "units",
                                                         F.coalesce(F.col("customers"), F.lit(0)).alias("customers"))

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from cartwise.operators import cleaning, interactions as inter
+from cartwise.sources.csv import csv_scan, csv_sink
 from cartwise.sources.tables import PURCHASE_LOG
 
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
@@ -55,3 +56,10 @@ def test_eligibility_needs_five_products(spark):
     clean = cleaning.clean_transactions(spark.createDataFrame(rows, PURCHASE_LOG))
     eligible = inter.eligible_customers(inter.customer_product_counts(inter.customer_product_pairs(clean)))
     assert [(r.customer_id, r.n_products) for r in eligible.collect()] == [(20, 5)]
+
+
+def test_csv_keeps_empty_and_missing_text_apart(spark, scratch):
+    rows = [(1, ""), (2, None), (3, 'a "quoted", b\nline'), (4, " ")]
+    df = spark.createDataFrame(rows, "k int, t string")
+    csv_sink(df, f"{scratch}/csv")
+    assert sorted(map(tuple, csv_scan(spark, f"{scratch}/csv", df.schema).collect())) == rows

@@ -7,7 +7,7 @@ import pytest
 
 from cartwise.plans import jobs
 
-from conftest import assert_same_rows
+from same_rows import assert_same_rows
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "cartwise" / "plans" / "sql"
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -1,7 +1,10 @@
 """The purchase stream, stopped and restarted, ends equal to the batch jobs."""
 
 import datetime as dt
+import glob
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwise.operators import cleaning, interactions as inter, popularity
@@ -9,7 +12,7 @@ from cartwise.plans.streams import ingest_purchases
 from cartwise.sources.tables import PURCHASE_LOG
 from cartwise.streaming.purchases import PurchaseStreamTables, utc_day
 
-from conftest import assert_same_rows
+from same_rows import assert_same_rows
 
 
 def _lines():
@@ -78,6 +81,35 @@ def test_retried_batch_does_not_double_count(spark, scratch):
                      popularity.product_popularity(interactions).toPandas())
 
 
+def test_batches_with_nothing_new_change_nothing(spark, scratch):
+    rows = _lines()
+    source, state = f"{scratch}/source", f"{scratch}/state"
+    _arrive(spark, rows, source)
+    before = ingest_purchases(spark, source, state)
+    popular, daily = before.product_popularity().toPandas(), before.daily_product_sales().toPandas()
+    _arrive(spark, rows, source)                                # a file delivered again
+    ingest_purchases(spark, source, state)
+    _arrive(spark, [(900, None, 500, 1.0, "p", "CAT", "a", None)], source)   # rejected lines only
+    ingest_purchases(spark, source, state)
+    after = ingest_purchases(spark, source, state)
+    assert_same_rows(after.product_popularity().toPandas(), popular)
+    assert_same_rows(after.daily_product_sales().toPandas(), daily)
+    _arrive(spark, [(901, 1.0, 500, 1.0, "p", "CAT", "a", None)], source)    # a line without a date
+    assert ingest_purchases(spark, source, state).clean_lines().filter("transaction_id = 901").count() == 1
+
+
+def test_lost_state_is_an_error(spark, scratch):
+    tables = PurchaseStreamTables(spark, f"{scratch}/state")
+    lines = spark.createDataFrame(_lines(), PURCHASE_LOG)
+    tables.apply_batch(lines, 0)
+    for path in glob.glob(f"{scratch}/state/pairs/_batch=0/part-*"):
+        os.remove(path)
+    with pytest.raises(FileNotFoundError):
+        tables.interactions()
+    with pytest.raises(FileNotFoundError):
+        tables.apply_batch(lines, 1)
+
+
 def test_utc_day_ignores_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
