@@ -1,10 +1,7 @@
 """Approximate answers that trade a stated error for one cheap pass.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``),
-which merge map-side so a customer holding a large share of the log never
-gathers its products in one place. Counts the sketch puts at or below
-``EXACT_UP_TO`` are recounted exactly over those small customers' lines, so
-cold-start screening at five products is exact.
+Counts over the whole log use HyperLogLog++ sketches
+(``approx_count_distinct``), which merge map-side and have a fixed size.
 """
 
 from __future__ import annotations
@@ -15,19 +12,17 @@ from pyspark.sql import functions as F
 from .blocked import blocked_top_k
 from .content import _sparse_rows
 
-EXACT_UP_TO = 128
-PRODUCTS_RSD = 0.01
 FUNNEL_RSD = 0.005
 
 
-def approx_products_per_customer(clean: DataFrame, rsd: float = PRODUCTS_RSD) -> DataFrame:
-    """(customer_id, n_products_est): sketch estimate, exact for small customers."""
-    est = clean.groupBy("customer_id").agg(F.approx_count_distinct("product_id", rsd).alias("_est"))
-    small = est.filter(F.col("_est") <= EXACT_UP_TO).select("customer_id")
-    exact = (clean.join(small, "customer_id", "left_semi").groupBy("customer_id")
-             .agg(F.count_distinct("product_id").alias("_exact")))
-    return est.join(exact, "customer_id", "left").select(
-        "customer_id", F.coalesce("_exact", "_est").cast("double").alias("n_products_est"))
+def approx_products_per_customer(clean: DataFrame) -> DataFrame:
+    """(customer_id, n_products_est), from the distinct pairs.
+
+    The pairs spread even the largest customer over all tasks and combine
+    before the shuffle, so the exact count costs less than a sketch each.
+    """
+    pairs = clean.select("customer_id", "product_id").distinct()
+    return pairs.groupBy("customer_id").agg(F.count("product_id").cast("double").alias("n_products_est"))
 
 
 def approx_funnel_counts(clean: DataFrame, rsd: float = FUNNEL_RSD) -> DataFrame:

@@ -29,7 +29,6 @@ MAX_FEATURES = 5000
 TOP_SIMILAR = 1000
 TOP_TERMS = 20
 CANCELLED = 1e-12  # returns that cancel purchases leave no more than this share, from rounding
-MAX_STOP_TERMS = 100_000
 
 
 def item_text(catalog: DataFrame, sep: str = "") -> DataFrame:
@@ -37,26 +36,16 @@ def item_text(catalog: DataFrame, sep: str = "") -> DataFrame:
     return catalog.select("product_id", F.concat_ws(sep, "prod_name", "prod_attr").alias("text"))
 
 
-def stop_list(stop_terms: DataFrame) -> list[str]:
-    """The lower-cased stop words; the list is small and fixed, checked before use."""
-    n = stop_terms.count()
-    if n > MAX_STOP_TERMS:
-        raise ValueError(f"stop word list has {n} entries, more than {MAX_STOP_TERMS}")
-    return sorted({r[0] for r in stop_terms.select(F.lower("term")).collect() if r[0] is not None})
-
-
-def item_terms(texts: DataFrame, stop_words: list[str]) -> DataFrame:
-    """(product_id, term, count) of unigrams and bigrams after stop-word removal."""
+def item_terms(texts: DataFrame, stop_terms: DataFrame) -> DataFrame:
+    """(product_id, term, count) of unigrams and bigrams, bigrams joining words with stop words left out."""
     tokens = F.regexp_extract_all(F.lower(F.col("text")), F.lit(TOKEN_PATTERN), 0)
-    stops = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-    kept = F.filter(tokens, lambda t: ~F.array_contains(stops, t))
-    with_kept = texts.select("product_id", kept.alias("_t"))
-    n = F.size("_t")
-    bigrams = F.when(n >= 2, F.zip_with(F.slice("_t", 1, n - 1), F.slice("_t", 2, n - 1),
-                                        lambda a, b: F.concat(a, F.lit(" "), b))
-                     ).otherwise(F.array().cast("array<string>"))
-    terms = with_kept.select("product_id", F.explode(F.concat(F.col("_t"), bigrams)).alias("term"))
-    return terms.groupBy("product_id", "term").agg(F.count(F.lit(1)).alias("count"))
+    stops = stop_terms.select(F.lower("term").alias("term")).distinct()
+    kept = texts.select("product_id", F.posexplode(tokens).alias("_at", "term")).join(stops, "term", "left_anti")
+    following = F.lead("term").over(Window.partitionBy("product_id").orderBy("_at"))
+    pairs = kept.select("product_id", "term", following.alias("_next"))
+    both = F.array_compact(F.array("term", F.when(F.col("_next").isNotNull(), F.concat("term", F.lit(" "), "_next"))))
+    return (pairs.select("product_id", F.explode(both).alias("term"))
+            .groupBy("product_id", "term").agg(F.count(F.lit(1)).alias("count")))
 
 
 def term_vocabulary(terms: DataFrame, n_products: int, min_df: float = MIN_DF, max_df: float = MAX_DF,

@@ -84,10 +84,6 @@ class PurchaseData:
 
     # --- content model -------------------------------------------------------
 
-    @cached_property
-    def stop_words(self) -> list[str]:
-        return content.stop_list(tables.stop_terms(self.spark, self.data_dir))
-
     @cached_property
     def n_products(self) -> int:
         return self.catalog.count()
@@ -98,7 +94,7 @@ class PurchaseData:
 
     @cached_property
     def terms(self) -> DataFrame:
-        return content.item_terms(self.texts, self.stop_words).checkpoint(eager=True)
+        return content.item_terms(self.texts, tables.stop_terms(self.spark, self.data_dir)).checkpoint(eager=True)
 
     @cached_property
     def vocabulary(self) -> DataFrame:

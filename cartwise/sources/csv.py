@@ -29,8 +29,8 @@ def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS, emptyValue='""').csv(path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a folder of headed CSV files with a declared schema."""
     df = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue=EMPTY_MARK).csv(path)
     return df.select(*[F.when(F.col(f.name) == EMPTY_MARK, "").otherwise(F.col(f.name)).alias(f.name)
-                       if isinstance(f.dataType, StringType) else f.name for f in schema.fields])
+                       if isinstance(f.dataType, StringType) else f.name for f in df.schema])

@@ -67,11 +67,7 @@ def test_negative_samples_are_repeatable(data):
     assert data.negatives.exceptAll(again).isEmpty() and again.exceptAll(data.negatives).isEmpty()
 
 
-def test_approx_products_per_customer_within_error(data):
+def test_products_per_customer_are_exact(data):
     est = approx.approx_products_per_customer(data.clean).toPandas().set_index("customer_id")["n_products_est"]
-    exact = (data.clean.groupBy("customer_id").agg(F.count_distinct("product_id").alias("n")).toPandas()
-             .set_index("customer_id")["n"])
-    rel = (est.reindex(exact.index) - exact).abs() / exact
-    assert rel.max() <= 5 * approx.PRODUCTS_RSD
-    small = exact[exact <= approx.EXACT_UP_TO // 2]
-    assert (est.reindex(small.index) == small).all()
+    exact = data.clean.toPandas().groupby("customer_id")["product_id"].nunique()
+    assert (est.sort_index() == exact.sort_index()).all() and len(est) == len(exact)
