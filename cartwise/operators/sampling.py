@@ -6,10 +6,10 @@ products are the gaps between its bought numbers, expanded with
 paired with the whole catalog first.
 
 Negatives for a held-out pair (c, p) are the first ``size`` distinct products
-among the draws H(p, j) mod P, j = 0, 1, ..., that c never bought. Draws
-depend on p alone, so they are computed once per product; pairs that fall
-short of ``size`` are redrawn with a doubled prefix until done, which gives
-the same result as an endless sequence.
+among the draws H(p, j) mod P, j = 0, 1, ..., that c never bought. How many
+draws a pair needs follows from the number of products its customer has not
+bought, so one round of draws completes nearly all pairs; the few still short
+go on where their draws stopped.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from ..functions.hashing import stable_hash
 from .indexing import with_dense_index
 
 SAMPLE_SIZE = 100
-FIRST_PREFIX = 128
+SPREADS = 5  # standard deviations of spare draws, so that few pairs need a second round
 
 
 def numbered_catalog(catalog: DataFrame) -> DataFrame:
@@ -60,69 +60,82 @@ def unpurchased_products(customers: DataFrame, catalog: DataFrame, interactions:
     return unbought_indexes(bought, n_products).join(numbered, "idx").select("customer_id", "product_id")
 
 
-def _draws(products: DataFrame, numbered: DataFrame, n_products: int, prefix: int) -> DataFrame:
-    """(product_id, negative_id, _j): each distinct catalog product among the draws
-    H(p, j) mod P, j < prefix, with the first j that drew it.
+def _draws_needed(pool, n_products: int, size: int):
+    """Draws that most likely hold ``size`` distinct products out of ``pool`` of the ``n_products``.
 
-    Repeats are removed here, once per product, rather than once per test
-    pair after the expansion to pairs.
+    Each new product of the pool takes a geometric number of draws; this is the
+    sum of their means plus ``SPREADS`` standard deviations.
     """
-    drawn = products.select("product_id", F.explode(F.sequence(F.lit(0), F.lit(prefix - 1))).alias("_j"))
-    drawn = drawn.withColumn("idx", F.pmod(stable_hash(F.col("product_id"), F.col("_j")), F.lit(n_products)))
-    drawn = drawn.groupBy("product_id", "idx").agg(F.min("_j").alias("_j"))
-    return drawn.join(numbered.select("idx", F.col("product_id").alias("negative_id")), "idx").drop("idx")
+    left = pool - size + F.lit(0.5)
+    mean = F.lit(float(n_products)) * F.log((pool + F.lit(0.5)) / left)
+    variance = F.lit(float(n_products) ** 2 * size) / (pool * left)
+    return F.ceil(mean + SPREADS * F.sqrt(variance)).cast("int")
+
+
+def _whole_pools(pairs: DataFrame, bought: DataFrame, numbered: DataFrame, n_products: int) -> DataFrame:
+    """Every unbought product of each pair's customer, by ascending product id."""
+    customers = pairs.select("customer_id").distinct()
+    pool = unbought_indexes(bought.join(customers, "customer_id", "left_semi"), n_products).join(numbered, "idx")
+    pool = pool.select("customer_id", F.col("product_id").alias("negative_id"))
+    by_id = Window.partitionBy("customer_id", "product_id").orderBy("negative_id")
+    return (pairs.select("customer_id", "product_id").join(pool, "customer_id")
+            .withColumn("sample_rank", F.row_number().over(by_id)))
+
+
+def _first_unbought(pairs: DataFrame, bought: DataFrame, n_products: int, size: int) -> DataFrame:
+    """(customer_id, product_id, _kept): catalog numbers of the first ``size`` unbought draws, in order.
+
+    ``pairs`` holds the range of draws to try first (_from, _to). Draws are
+    hashed in place for each pair, so a product sold everywhere is no join key.
+    Only the draws that the customer did buy come back from the join with the
+    purchases, and they are few.
+    """
+    pair = ["customer_id", "product_id"]
+    none = F.array().cast("array<long>")
+    todo, done = pairs.select(*pair, "_from", "_to", none.alias("_kept")), None
+    while True:
+        numbers = F.transform(F.sequence("_from", F.col("_to") - 1),
+                              lambda j: F.pmod(stable_hash(F.col("product_id"), j), F.lit(n_products)))
+        drawn = todo.withColumn("_drawn", F.array_distinct(numbers)).checkpoint(eager=True)
+        hits = (drawn.select(*pair, F.explode("_drawn").alias("idx"))
+                .join(bought, ["customer_id", "idx"], "left_semi")
+                .groupBy(*pair).agg(F.collect_list("idx").alias("_hits")))
+        fresh = F.array_except("_drawn", F.coalesce("_hits", none))
+        tried = (drawn.join(hits, pair, "left")
+                 .select(*pair, F.col("_to").alias("_from"), (F.col("_to") * 2).alias("_to"),
+                         F.slice(F.array_distinct(F.concat("_kept", fresh)), 1, size).alias("_kept"))
+                 .checkpoint(eager=True))
+        full = tried.filter(F.size("_kept") == size).select(*pair, "_kept")
+        done = full if done is None else done.unionByName(full)
+        todo = tried.filter(F.size("_kept") < size)
+        if todo.isEmpty():
+            return done
 
 
 def negative_samples(test: DataFrame, interactions: DataFrame, catalog: DataFrame,
-                     size: int = SAMPLE_SIZE, first_prefix: int = FIRST_PREFIX) -> DataFrame:
-    """(customer_id, product_id, negative_id, sample_rank) for each held-out pair."""
+                     size: int = SAMPLE_SIZE) -> DataFrame:
+    """(customer_id, product_id, negative_id, sample_rank) for each held-out pair.
+
+    A customer with fewer than ``size`` unbought products gets all of them.
+    """
     numbered = numbered_catalog(catalog).checkpoint(eager=True)
     n_products = numbered.count()
-    pairs = test.select("customer_id", "product_id").distinct()
-    interactions = interactions.select("customer_id", "product_id").distinct()
-    bought_n = (interactions.join(numbered.select("product_id"), "product_id", "left_semi")
-                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_bought")))
-    pairs = pairs.join(bought_n, "customer_id", "left").withColumn(
-        "_pool", F.lit(n_products) - F.coalesce(F.col("_bought"), F.lit(0)))
-    pairs = pairs.checkpoint(eager=True)
-    bought_pairs = interactions.select("customer_id", F.col("product_id").alias("negative_id"))
-
-    # Small pools: every unbought product, by ascending product id.
+    bought = (interactions.select("customer_id", "product_id").distinct().join(numbered, "product_id")
+              .select("customer_id", "idx").checkpoint(eager=True))
+    bought_n = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_bought"))
+    pairs = (test.select("customer_id", "product_id").distinct().join(bought_n, "customer_id", "left")
+             .withColumn("_pool", F.lit(n_products) - F.coalesce("_bought", F.lit(0))).checkpoint(eager=True))
+
+    large = pairs.filter(F.col("_pool") >= size).withColumns(
+        {"_from": F.lit(0), "_to": _draws_needed(F.col("_pool"), n_products, size)})
+    kept = _first_unbought(large, bought, n_products, size)
+    out = (kept.select("customer_id", "product_id", F.posexplode("_kept").alias("_at", "idx"))
+           .join(numbered.select("idx", F.col("product_id").alias("negative_id")), "idx")
+           .select("customer_id", "product_id", "negative_id", (F.col("_at") + 1).alias("sample_rank")))
     small = pairs.filter(F.col("_pool") < size)
-    small_customers = small.select("customer_id").distinct()
-    small_bought = (interactions.join(small_customers, "customer_id", "left_semi")
-                    .join(numbered, "product_id").select("customer_id", "idx"))
-    pool = unbought_indexes(small_bought, n_products).join(numbered, "idx").select(
-        "customer_id", F.col("product_id").alias("negative_id"))
-    w_small = Window.partitionBy("customer_id", "product_id").orderBy("negative_id")
-    small_rows = (small.select("customer_id", "product_id").join(pool, "customer_id")
-                  .withColumn("sample_rank", F.row_number().over(w_small)))
-
-    # Other pairs: hashed draws, doubling the prefix for pairs still short.
-    results = []
-    todo = pairs.filter(F.col("_pool") >= size).select("customer_id", "product_id")
-    prefix = first_prefix
-    while True:
-        products = todo.select("product_id").distinct()
-        draws = _draws(products, numbered, n_products, prefix)
-        cand = (todo.join(draws, "product_id")
-                .join(bought_pairs, ["customer_id", "negative_id"], "left_anti"))
-        w = Window.partitionBy("customer_id", "product_id").orderBy("_j")
-        ranked = cand.withColumn("sample_rank", F.row_number().over(w)).filter(F.col("sample_rank") <= size)
-        counted = ranked.withColumn("_got", F.count(F.lit(1)).over(Window.partitionBy("customer_id", "product_id")))
-        counted = counted.checkpoint(eager=True)
-        results.append(counted.filter(F.col("_got") >= size)
-                       .select("customer_id", "product_id", "negative_id", "sample_rank"))
-        short = (todo.join(counted.filter(F.col("_got") >= size).select("customer_id", "product_id").distinct(),
-                           ["customer_id", "product_id"], "left_anti")).checkpoint(eager=True)
-        if short.isEmpty():
-            break
-        todo = short
-        prefix *= 2
-    out = small_rows.select("customer_id", "product_id", "negative_id", "sample_rank")
-    for part in results:
-        out = out.unionByName(part)
-    return out.select("customer_id", "product_id", "negative_id", F.col("sample_rank").cast("int"))
+    if not small.isEmpty():
+        out = out.unionByName(_whole_pools(small, bought, numbered, n_products))
+    return out.withColumn("sample_rank", F.col("sample_rank").cast("int"))
 
 
 def eval_candidates(test: DataFrame, negatives: DataFrame) -> DataFrame:
