@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .blocked import blocked_top_k
-from .content import _sparse_rows
-
 FUNNEL_RSD = 0.005
 
 
@@ -47,22 +44,3 @@ def top_popular(interactions: DataFrame, n: int = 100) -> DataFrame:
     w = Window.orderBy(F.col("purchase_count_est").desc(), F.col("product_id").asc())
     ranked = top.select("product_id", "purchase_count_est", F.row_number().over(w).alias("rank"))
     return ranked.select("product_id", "purchase_count_est", F.col("rank").cast("int"))
-
-
-def approx_similar_products(profiles: DataFrame, vectors: DataFrame, catalog: DataFrame, vocabulary: DataFrame,
-                            topn: int = 10, terms: int = 16, candidates: int = 100) -> DataFrame:
-    """(customer_id, rank, product_id, score): approximate best ``topn`` by cosine.
-
-    Candidates are ranked on each profile's ``terms`` heaviest terms only,
-    which costs ``terms`` instead of the vocabulary size per product; the
-    best ``candidates`` are then scored exactly and carry their exact score.
-    """
-    dim = max(vocabulary.count(), 1)
-    left = _sparse_rows(profiles, "customer_id", vocabulary).withColumnRenamed("customer_id", "_lk")
-    product_vecs = _sparse_rows(vectors, "product_id", vocabulary)
-    right = (catalog.select("product_id").join(product_vecs, "product_id", "left")
-             .select(F.col("product_id").alias("_rk"),
-                     F.coalesce("_idx", F.array().cast("array<int>")).alias("_idx"),
-                     F.coalesce("_val", F.array().cast("array<double>")).alias("_val")))
-    top = blocked_top_k(left, right, dim, topn, prune=(terms, max(candidates, topn)))
-    return top.select(F.col("_lk").alias("customer_id"), "rank", F.col("_rk").alias("product_id"), "score")

@@ -2,13 +2,13 @@
 
 Recommenders that rank the whole catalog for each customer need all
 customer x product scores, but never as rows: that table is the product of
-the two sizes. Instead the left rows (customers or requests) are hashed into
-batches and the right rows (products) into blocks; each (batch, block) pair
-meets in one ``cogroup`` group, where NumPy multiplies the two dense blocks
-and keeps only the best k per left row. A final ``row_number`` merges the
-per-block winners. Each left row is copied once per product block and each
-product once per left batch, nothing is collected to the driver, and the
-size of every group is bounded by the batch and block sizes, not the data.
+the two sizes. Instead each task holds one batch of left rows (customers or
+requests) and reads the right rows (products) as a stream in key order. NumPy
+multiplies one piece of the stream at a time with the batch and merges the
+result into the best k so far, so a task returns at most k rows for each left
+row, and its memory depends on the batch and piece sizes, not on the data.
+Where there are fewer batches than cores, the right rows are also dealt to
+slices, whose winners a final window merges.
 
 Vectors are sparse: an array of int positions and an array of double values
 over a space of ``dim`` positions. Ranking: score rounded to nine decimals,
@@ -18,166 +18,139 @@ descending, then right key ascending.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-CELL_BUDGET = 4_000_000
-LEFT_CHUNK = 256
+BATCH_CELLS = 8_000_000  # left rows in a task, times their width
+PIECE_CELLS = 4_000_000  # scores or vector cells computed at once
+LARGEST_BATCH = 2048
+SMALLEST_BATCH = 256
+SMALLEST_SLICE = 4096
 
-_OUT = StructType([
-    StructField("_lk", LongType()),
-    StructField("_rk", LongType()),
-    StructField("score", DoubleType()),
-    StructField("_k", IntegerType()),
-])
 
-
-def _dense(idx_col, val_col, dim: int) -> np.ndarray:
-    out = np.zeros((len(idx_col), dim), dtype=np.float64)
-    for i, (ix, vals) in enumerate(zip(idx_col, val_col)):
-        if ix is not None and len(ix):
-            out[i, np.asarray(ix, dtype=np.int64)] = np.asarray(vals, dtype=np.float64)
+def _dense(positions: pd.Series, values: pd.Series, dim: int) -> np.ndarray:
+    out = np.zeros((len(positions), dim))
+    if len(positions):
+        rows = np.repeat(np.arange(len(positions)), positions.map(len))
+        out[rows, np.concatenate(positions.to_numpy()).astype(np.int64)] = np.concatenate(values.to_numpy())
     return out
 
 
-def top_k_rows(scores: np.ndarray, k: np.ndarray) -> list[np.ndarray]:
-    """Column indexes of the best k[i] finite entries of each row.
+def keep_best(scores: np.ndarray, keys: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best k columns of each row, left in their order.
 
-    Columns must be in ascending key order, so a stable sort on the rounded
-    score leaves equal scores in key order.
+    Columns are in ascending key order, so of equal scores the first ones stay.
     """
+    if scores.shape[1] <= k:
+        return scores, keys
     rounded = np.round(scores, 9)
-    picks = []
-    n = scores.shape[1]
-    for i in range(scores.shape[0]):
-        row = rounded[i]
-        valid = int(np.isfinite(row).sum())
-        kk = int(min(k[i], valid))
-        if kk <= 0:
-            picks.append(np.empty(0, dtype=np.int64))
-            continue
-        if kk < n:
-            cut = np.partition(row, n - kk)[n - kk]
-            cand = np.flatnonzero(row >= cut)
-        else:
-            cand = np.flatnonzero(np.isfinite(row))
-        order = cand[np.argsort(-row[cand], kind="stable")][:kk]
-        picks.append(order)
-    return picks
-
-
-def _pruned_candidates(lmat: np.ndarray, rmat: np.ndarray, terms: int, candidates: int) -> list[np.ndarray]:
-    """Per left row, the best ``candidates`` columns scored on its ``terms`` heaviest positions only."""
-    out = []
-    for row in lmat:
-        nz = np.flatnonzero(row)
-        if len(nz) > terms:
-            nz = nz[np.argsort(-np.abs(row[nz]), kind="stable")[:terms]]
-        rough = rmat[:, nz] @ row[nz]
-        out.append(top_k_rows(rough[None, :], np.array([candidates]))[0])
-    return out
-
-
-def _score_group(dim: int, prune: tuple[int, int] | None = None):
-    """Group scorer. ``prune`` = (terms, candidates) picks candidates with each
-    left row's heaviest positions only and scores just those exactly."""
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"_lk": [], "_rk": [], "score": [], "_k": []})
-        right = right.sort_values("_rk", kind="stable")
-        rkeys = right["_rk"].to_numpy(dtype=np.int64)
-        rmat = _dense(right["_idx"], right["_val"], dim)
-        vec_rows = left[left["_kind"] == 0]
-        excl = left[left["_kind"] == 1]
-        col_of = pd.Series(np.arange(len(rkeys)), index=rkeys)
-        excluded = {}
-        if not excl.empty:
-            ex_cols = col_of.reindex(excl["_rk"].to_numpy()).to_numpy()
-            for lk, c in zip(excl["_lk"].to_numpy(), ex_cols):
-                if not np.isnan(c):
-                    excluded.setdefault(int(lk), []).append(int(c))
-        out_l, out_r, out_s, out_k = [], [], [], []
-        lkeys_all = vec_rows["_lk"].to_numpy(dtype=np.int64)
-        k_all = vec_rows["_k"].to_numpy(dtype=np.int64)
-        for start in range(0, len(vec_rows), LEFT_CHUNK):
-            chunk = vec_rows.iloc[start:start + LEFT_CHUNK]
-            lmat = _dense(chunk["_idx"], chunk["_val"], dim)
-            lkeys = lkeys_all[start:start + LEFT_CHUNK]
-            if prune is not None:
-                keep = _pruned_candidates(lmat, rmat, prune[0], prune[1])
-                scores = np.full((len(chunk), len(rkeys)), -np.inf)
-                for i, cols in enumerate(keep):
-                    scores[i, cols] = rmat[cols] @ lmat[i]
-            else:
-                scores = lmat @ rmat.T
-            for i, lk in enumerate(lkeys):
-                cols = excluded.get(int(lk))
-                if cols:
-                    scores[i, cols] = -np.inf
-            ks = k_all[start:start + LEFT_CHUNK]
-            for i, picked in enumerate(top_k_rows(scores, ks)):
-                if len(picked) == 0:
-                    continue
-                out_l.append(np.full(len(picked), lkeys[i], dtype=np.int64))
-                out_r.append(rkeys[picked])
-                out_s.append(scores[i, picked])
-                out_k.append(np.full(len(picked), ks[i], dtype=np.int32))
-        if not out_l:
-            return pd.DataFrame({"_lk": [], "_rk": [], "score": [], "_k": []})
-        return pd.DataFrame({"_lk": np.concatenate(out_l), "_rk": np.concatenate(out_r),
-                             "score": np.concatenate(out_s), "_k": np.concatenate(out_k)})
+    cut = np.partition(rounded, -k, axis=1)[:, -k][:, None]
+    above, tied = rounded > cut, rounded == cut
+    keep = above | (tied & (np.cumsum(tied, axis=1) <= k - above.sum(axis=1, keepdims=True)))
+    return scores[keep].reshape(-1, k), keys[keep].reshape(-1, k)
+
+
+class _Batch:
+    """Left rows of one task with their best right rows so far."""
+
+    def __init__(self, left: pd.DataFrame, dim: int):
+        left = left.sort_values("_lk")
+        self.keys = left["_lk"].to_numpy(dtype=np.int64)
+        self.k = left["_k"].to_numpy(dtype=np.int64)
+        self.vectors = _dense(left["_idx"], left["_val"], dim)
+        self.scores = np.empty((len(left), 0))
+        self.found = np.empty((len(left), 0), dtype=np.int64)
+
+    def add(self, right: pd.DataFrame, barred: pd.DataFrame) -> None:
+        """Score right rows, given in key order, apart from the barred pairs."""
+        dim = self.vectors.shape[1]
+        step = max(1, PIECE_CELLS // max(dim, len(self.keys)))
+        for start in range(0, len(right), step):
+            piece = right.iloc[start:start + step]
+            keys = piece["_rk"].to_numpy(dtype=np.int64)
+            scores = self.vectors @ _dense(piece["_idx"], piece["_val"], dim).T
+            here = barred[barred["_rk"].isin(keys) & barred["_lk"].isin(self.keys)]
+            scores[np.searchsorted(self.keys, here["_lk"]), np.searchsorted(keys, here["_rk"])] = -np.inf
+            self.scores, self.found = keep_best(
+                np.hstack([self.scores, scores]),
+                np.hstack([self.found, np.broadcast_to(keys, scores.shape)]), int(self.k.max()))
+
+    def ranked(self) -> pd.DataFrame:
+        order = np.argsort(-np.round(self.scores, 9), axis=1, kind="stable")
+        scores = np.take_along_axis(self.scores, order, axis=1)
+        found = np.take_along_axis(self.found, order, axis=1)
+        row, rank = np.nonzero(np.isfinite(scores) & (np.arange(scores.shape[1]) < self.k[:, None]))
+        return pd.DataFrame({"_lk": self.keys[row], "_rk": found[row, rank], "score": scores[row, rank],
+                             "_k": self.k[row], "rank": rank + 1})
+
+
+def _score_partition(dim: int):
+    """Scorer of a partition that holds left rows, then barred pairs and right rows by right key."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        left, batch, barred = [], None, None
+        for frame in frames:
+            is_left, is_right = frame["_rk"].isna(), frame["_lk"].isna()
+            left.append(frame[is_left])
+            pairs = frame.loc[~is_left & ~is_right, ["_lk", "_rk"]].astype("int64")
+            barred = pairs if barred is None else pd.concat([barred, pairs])
+            right = frame[is_right]
+            if right.empty:
+                continue
+            if batch is None:
+                batch = _Batch(pd.concat(left), dim)
+            if len(batch.keys):
+                batch.add(right, barred)
+            barred = barred[barred["_rk"] > right["_rk"].iloc[-1]]
+        if batch is not None and len(batch.keys):
+            yield batch.ranked()
     return run
 
 
-def blocked_top_k(left: DataFrame, right: DataFrame, dim: int, k, exclude: DataFrame | None = None,
-                  left_rows_per_batch: int = 2048, min_batches: int | None = None,
-                  prune: tuple[int, int] | None = None) -> DataFrame:
+def blocked_top_k(left: DataFrame, right: DataFrame, dim: int, k: int | None = None,
+                  exclude: DataFrame | None = None) -> DataFrame:
     """Best k right rows per left row by dot product.
 
-    left: (_lk long, _idx array<int>, _val array<double>) and optionally _k int
-    (per-row k; otherwise ``k``). right: (_rk long, _idx, _val). exclude:
-    optional (_lk, _rk) pairs that must not be returned. ``prune`` =
-    (terms, candidates) makes the search approximate: candidates are chosen
-    using only each left row's heaviest ``terms`` positions, and only they
-    are scored exactly. Returns (_lk, _rk, score, rank) with rank 1..k.
+    left: (_lk long, _idx array<int>, _val array<double>), one row a key, and
+    _k int where ``k`` is None. right: (_rk long, _idx, _val), one row a key.
+    exclude: optional (_lk, _rk) pairs that must not be returned. Returns
+    (_lk, _rk, score, rank) with rank 1..k.
     """
-    spark = left.sparkSession
-    n_left = left.count()
+    if k is not None:
+        left = left.withColumn("_k", F.lit(k))
+    left = left.filter(F.col("_k") > 0)
+    n_left, widest = left.agg(F.count(F.lit(1)), F.coalesce(F.max("_k"), F.lit(1))).first()
     n_right = right.count()
-    if n_left == 0 or n_right == 0:
-        return spark.createDataFrame([], "_lk long, _rk long, score double, rank int")
-    parallelism = min_batches or spark.sparkContext.defaultParallelism
-    n_batches = max(parallelism, math.ceil(n_left / left_rows_per_batch))
-    block_rows = max(1, CELL_BUDGET // max(dim, 1))
-    n_blocks = max(1, math.ceil(n_right / block_rows))
-
-    constant_k = "_k" not in left.columns
-    if constant_k:
-        left = left.withColumn("_k", F.lit(int(k)).cast("int"))
-    lb = F.pmod(F.xxhash64("_lk"), F.lit(n_batches)).cast("int")
-    rb = F.pmod(F.xxhash64("_rk"), F.lit(n_blocks)).cast("int")
-    vec_side = left.select(F.lit(0).alias("_kind"), "_lk", F.lit(None).cast("long").alias("_rk"), "_idx", "_val",
-                           F.col("_k").cast("int").alias("_k"), lb.alias("_lb"))
-    vec_side = vec_side.withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    left_side = vec_side
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    largest = max(1, min(LARGEST_BATCH, BATCH_CELLS // max(dim, min(widest, n_right), 1)))
+    batches = max(1, math.ceil(n_left / largest), min(cores, n_left // SMALLEST_BATCH))
+    slices = max(1, min(math.ceil(cores / batches), n_right // SMALLEST_SLICE))
+
+    def dealt(key: str, parts: int):
+        return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+    def every(parts: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    no_key, no_k = F.lit(None).cast("long"), F.lit(None).cast("int")
+    rows = left.select("_lk", no_key.alias("_rk"), "_idx", "_val", F.col("_k").cast("int").alias("_k"),
+                       dealt("_lk", batches).alias("_batch"), every(slices).alias("_slice"))
+    rows = rows.unionByName(right.select(
+        no_key.alias("_lk"), "_rk", "_idx", "_val", no_k.alias("_k"),
+        every(batches).alias("_batch"), dealt("_rk", slices).alias("_slice")))
     if exclude is not None:
-        ex = exclude.select(F.lit(1).alias("_kind"), "_lk", "_rk", F.lit(None).cast("array<int>").alias("_idx"),
-                            F.lit(None).cast("array<double>").alias("_val"), F.lit(0).alias("_k"),
-                            lb.alias("_lb"), rb.alias("_rb"))
-        left_side = left_side.unionByName(ex)
-    right_side = right.select("_rk", "_idx", "_val", rb.alias("_rb"))
-    right_side = right_side.withColumn("_lb", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
-    scored = (left_side.groupBy("_lb", "_rb")
-              .cogroup(right_side.groupBy("_lb", "_rb"))
-              .applyInPandas(_score_group(dim, prune), _OUT))
-    w = Window.partitionBy("_lk").orderBy(F.round("score", 9).desc(), F.col("_rk").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w))
-    if constant_k:
-        ranked = ranked.filter(F.col("rank") <= F.lit(k))
-    else:
-        ranked = ranked.filter(F.col("rank") <= F.col("_k"))
-    return ranked.select("_lk", "_rk", "score", F.col("rank").cast("int").alias("rank"))
+        rows = rows.unionByName(exclude.dropna(subset=["_lk", "_rk"]).select(
+            "_lk", "_rk", F.lit(None).cast("array<int>").alias("_idx"),
+            F.lit(None).cast("array<double>").alias("_val"), no_k.alias("_k"),
+            dealt("_lk", batches).alias("_batch"), dealt("_rk", slices).alias("_slice")))
+    best = (rows.repartitionById(batches * slices, F.col("_batch") * slices + F.col("_slice"))
+            .sortWithinPartitions(F.col("_rk").asc_nulls_first(), F.col("_lk").asc_nulls_last())
+            .select("_lk", "_rk", "_idx", "_val", "_k")
+            .mapInPandas(_score_partition(dim), "_lk long, _rk long, score double, _k int, rank int"))
+    if slices > 1:
+        by_score = Window.partitionBy("_lk").orderBy(F.round("score", 9).desc(), F.col("_rk").asc())
+        best = best.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= F.col("_k"))
+    return best.select("_lk", "_rk", "score", "rank")

@@ -218,7 +218,7 @@ def recommend_content(spark: SparkSession, data_dir: str) -> DataFrame:
     d = PurchaseData(spark, data_dir)
     valid = requests.valid_requests(requests.validate_requests(tables.rec_requests(spark, data_dir)),
                                     content.MODEL_NAME)
-    return content.recommend_from_similar(valid, d.similar)
+    return content.recommend_from_similar(valid, d.similar_for(valid))
 
 
 def content_recommendations_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +350,7 @@ def serve_requests(d: PurchaseData, valid: DataFrame) -> DataFrame:
     """Answers of the three models to valid requests, with details when verbose."""
     parts = [
         (popularity.MODEL_NAME, lambda r: popularity.recommend_popular(r, d.popularity)),
-        (content.MODEL_NAME, lambda r: content.recommend_from_similar(r, d.similar)),
+        (content.MODEL_NAME, lambda r: content.recommend_from_similar(r, d.similar_for(r))),
         (factorization.MODEL_NAME, lambda r: factorization.recommend_svd(d.factors, r)),
     ]
     out = None
@@ -516,5 +516,10 @@ def approx_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profiled customer's ten most similar products.
+
+    The blocked product with a running top ten costs less than a search for
+    candidates that are scored again, so nothing is left out here.
+    """
     d = PurchaseData(spark, data_dir)
-    return approx.approx_similar_products(d.profiles, d.vectors, d.catalog, d.vocabulary)
+    return content.similar_products(d.profiles, d.vectors, d.catalog, d.vocabulary, topn=10)
