@@ -92,7 +92,11 @@ def _first_unbought(pairs: DataFrame, bought: DataFrame, n_products: int, size:
     """
     pair = ["customer_id", "product_id"]
     none = F.array().cast("array<long>")
-    todo, done = pairs.select(*pair, "_from", "_to", none.alias("_kept")), None
+    # Pairs are few bytes but many hashes each, so their size must not decide the number of tasks.
+    spark = pairs.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    todo = pairs.select(*pair, "_from", "_to", none.alias("_kept")).repartition(tasks, *pair)
+    done = None
     while True:
         numbers = F.transform(F.sequence("_from", F.col("_to") - 1),
                               lambda j: F.pmod(stable_hash(F.col("product_id"), j), F.lit(n_products)))
