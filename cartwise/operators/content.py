@@ -15,7 +15,9 @@ product vector is their dot product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass, fields
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.ordering import score_order
@@ -118,11 +120,12 @@ def _sparse_rows(df: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
 
 
 def similar_products(profiles: DataFrame, vectors: DataFrame, catalog: DataFrame, vocabulary: DataFrame,
-                     topn: int = TOP_SIMILAR) -> DataFrame:
+                     topn: int = TOP_SIMILAR, exclude: DataFrame | None = None) -> DataFrame:
     """(customer_id, rank, product_id, score): each profile's best ``topn`` catalog products.
 
     Every catalog product competes, including those sharing no term with the
-    profile (score 0) and those without a vector.
+    profile (score 0) and those without a vector, but for the (customer_id,
+    product_id) pairs of ``exclude``.
     """
     dim = vocabulary.count()
     left = _sparse_rows(profiles, "customer_id", vocabulary).withColumnRenamed("customer_id", "_lk")
@@ -131,7 +134,9 @@ def similar_products(profiles: DataFrame, vectors: DataFrame, catalog: DataFrame
              .select(F.col("product_id").alias("_rk"),
                      F.coalesce("_idx", F.array().cast("array<int>")).alias("_idx"),
                      F.coalesce("_val", F.array().cast("array<double>")).alias("_val")))
-    top = blocked_top_k(left, right, max(dim, 1), topn)
+    if exclude is not None:
+        exclude = exclude.select(F.col("customer_id").alias("_lk"), F.col("product_id").alias("_rk"))
+    top = blocked_top_k(left, right, max(dim, 1), topn, exclude)
     return top.select(F.col("_lk").alias("customer_id"), "rank", F.col("_rk").alias("product_id"), "score")
 
 
@@ -152,3 +157,65 @@ def recommendations_unbought(similar: DataFrame, interactions: DataFrame, topn:
     w = Window.partitionBy("customer_id").orderBy(F.col("rank").asc())
     ranked = kept.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= topn)
     return ranked.select("customer_id", F.col("_r").cast("int").alias("rank"), "product_id", "score")
+
+
+def shelf_names(categories: DataFrame) -> DataFrame:
+    """(product_id, category) in lower case without outer spaces; blank ones are left out."""
+    name = F.lower(F.trim("category"))
+    return categories.select("product_id", name.alias("category")).filter(F.col("category") != "")
+
+
+def diverse_recommendations(profiles: DataFrame, vectors: DataFrame, catalog: DataFrame, vocabulary: DataFrame,
+                            interactions: DataFrame, categories: DataFrame, topn: int = 10, per_category: int = 3,
+                            first_depth: int = 64) -> DataFrame:
+    """The best ``topn`` unbought products of each profile, at most ``per_category`` of one category.
+
+    The limits are applied to the first ``first_depth`` products. A customer
+    whose list is then too short, because a few categories fill its top, is
+    ranked again eight times as deep, down to the whole catalog if need be.
+    Products without a category are never limited.
+    """
+    n_products = catalog.count()
+    shelf = shelf_names(categories)
+    todo, depth, done = profiles, first_depth, None
+    of_category = Window.partitionBy("customer_id", "category").orderBy("_place")
+    of_customer = Window.partitionBy("customer_id").orderBy("_place")
+    while True:
+        best = similar_products(todo, vectors, catalog, vocabulary, depth, interactions)
+        placed = best.withColumnRenamed("rank", "_place").join(shelf, "product_id", "left")
+        allowed = F.col("category").isNull() | (F.col("_same") <= per_category)
+        picked = (placed.withColumn("_same", F.row_number().over(of_category)).filter(allowed)
+                  .withColumn("rank", F.row_number().over(of_customer)).filter(F.col("rank") <= topn)
+                  .select("customer_id", "rank", "product_id", "category", "score").checkpoint(eager=True))
+        if depth >= n_products:
+            return picked if done is None else done.unionByName(picked)
+        full = picked.filter(F.col("rank") == topn).select("customer_id")
+        rows = picked.join(full, "customer_id", "left_semi")
+        done = rows if done is None else done.unionByName(rows)
+        todo = todo.join(full, "customer_id", "left_anti")
+        if todo.isEmpty():
+            return done
+        depth *= 8
+
+
+@dataclass
+class ContentModel:
+    """A fitted content model: the catalog, the vocabulary and the product vectors over it."""
+
+    catalog: DataFrame
+    vocabulary: DataFrame
+    vectors: DataFrame
+
+    def save(self, path: str) -> None:
+        for part in fields(self):
+            getattr(self, part.name).write.parquet(f"{path}/{part.name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ContentModel:
+        return cls(*[spark.read.parquet(f"{path}/{part.name}") for part in fields(cls)])
+
+    def recommend_unbought(self, interactions: DataFrame, topn: int = 10) -> DataFrame:
+        """Recommendations for the customers of ``interactions``, whose profiles are built from these vectors."""
+        similar = similar_products(customer_profiles(interactions, self.vectors), self.vectors, self.catalog,
+                                   self.vocabulary)
+        return recommendations_unbought(similar, interactions, topn)

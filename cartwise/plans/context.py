@@ -1,8 +1,8 @@
 """Shared stages of the purchase-log jobs, computed once per job run.
 
 Each stage is built on first use. Stages that several later steps read are
-checkpointed to the shared folder, which fixes their content and cuts the
-lineage so a lost executor only repeats the last stage.
+written once, as Parquet tables of the job's folder: later steps read only the
+columns they need, and a lost executor repeats no more than the last stage.
 """
 
 from __future__ import annotations
@@ -18,13 +18,15 @@ from ..sources import tables
 
 
 class PurchaseData:
-    """The purchase log of one data folder and the stages derived from it."""
+    """The purchase log of one data folder, or other raw lines, and the stages derived from it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, job: str = "job"):
+    def __init__(self, spark: SparkSession, data_dir: str, job: str = "job", raw: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.job = job
         shared_dir(spark)
+        if raw is not None:
+            self.raw = raw
 
     @cached_property
     def work(self) -> Workspace:
@@ -36,11 +38,11 @@ class PurchaseData:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_transactions(self.raw).checkpoint(eager=True)
+        return self.work.write(cleaning.clean_transactions(self.raw), "clean_lines")
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return inter.customer_product_pairs(self.clean).checkpoint(eager=True)
+        return self.work.write(inter.customer_product_pairs(self.clean), "pairs")
 
     @cached_property
     def counts(self) -> DataFrame:
@@ -48,19 +50,19 @@ class PurchaseData:
 
     @cached_property
     def eligible(self) -> DataFrame:
-        return inter.eligible_customers(self.counts).checkpoint(eager=True)
+        return self.work.write(inter.eligible_customers(self.counts), "eligible")
 
     @cached_property
     def interactions(self) -> DataFrame:
-        return inter.build_interactions(self.pairs, self.eligible).checkpoint(eager=True)
+        return self.work.write(inter.build_interactions(self.pairs, self.eligible), "interactions")
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return cleaning.item_catalog(self.clean).checkpoint(eager=True)
+        return self.work.write(cleaning.item_catalog(self.clean), "catalog")
 
     @cached_property
     def split(self) -> DataFrame:
-        return split.holdout_split(self.interactions).checkpoint(eager=True)
+        return self.work.write(split.holdout_split(self.interactions), "split", partition_by=["split"])
 
     @cached_property
     def train(self) -> DataFrame:
@@ -72,15 +74,15 @@ class PurchaseData:
 
     @cached_property
     def popularity(self) -> DataFrame:
-        return popularity.product_popularity(self.interactions).checkpoint(eager=True)
+        return self.work.write(popularity.product_popularity(self.interactions), "popularity")
 
     @cached_property
     def negatives(self) -> DataFrame:
-        return sampling.negative_samples(self.test, self.interactions, self.catalog).checkpoint(eager=True)
+        return self.work.write(sampling.negative_samples(self.test, self.interactions, self.catalog), "negatives")
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return sampling.eval_candidates(self.test, self.negatives).checkpoint(eager=True)
+        return self.work.write(sampling.eval_candidates(self.test, self.negatives), "candidates")
 
     # --- content model -------------------------------------------------------
 
@@ -94,24 +96,24 @@ class PurchaseData:
 
     @cached_property
     def terms(self) -> DataFrame:
-        return content.item_terms(self.texts, tables.stop_terms(self.spark, self.data_dir)).checkpoint(eager=True)
+        return self.work.write(content.item_terms(self.texts, tables.stop_terms(self.spark, self.data_dir)), "terms")
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return content.term_vocabulary(self.terms, self.n_products).checkpoint(eager=True)
+        return self.work.write(content.term_vocabulary(self.terms, self.n_products), "vocabulary")
 
     @cached_property
     def vectors(self) -> DataFrame:
-        return content.tfidf_vectors(self.terms, self.vocabulary).checkpoint(eager=True)
+        return self.work.write(content.tfidf_vectors(self.terms, self.vocabulary), "product_vectors")
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return content.customer_profiles(self.interactions, self.vectors).checkpoint(eager=True)
+        return self.work.write(content.customer_profiles(self.interactions, self.vectors), "customer_profiles")
 
     @cached_property
     def similar(self) -> DataFrame:
-        return content.similar_products(self.profiles, self.vectors, self.catalog,
-                                        self.vocabulary).checkpoint(eager=True)
+        return self.work.write(content.similar_products(self.profiles, self.vectors, self.catalog,
+                                                        self.vocabulary), "similar")
 
     def similar_for(self, requests: DataFrame) -> DataFrame:
         """Similar products of the customers who ask, and of no others."""
@@ -122,7 +124,11 @@ class PurchaseData:
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return factorization.interaction_matrix(self.train).checkpoint(eager=True)
+        return self.work.write(factorization.interaction_matrix(self.train), "matrix")
+
+    @cached_property
+    def content_model(self) -> content.ContentModel:
+        return content.ContentModel(self.catalog, self.vocabulary, self.vectors)
 
     @cached_property
     def factors(self) -> factorization.Factors:
@@ -135,4 +141,4 @@ class PurchaseData:
     @cached_property
     def candidate_scores(self) -> DataFrame:
         pairs = self.candidates.select("customer_id", F.col("candidate_id").alias("product_id"))
-        return factorization.svd_scores(self.factors, pairs).checkpoint(eager=True)
+        return self.work.write(factorization.svd_scores(self.factors, pairs), "candidate_scores")

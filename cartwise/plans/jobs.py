@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (approx, cleaning, content, encoding, evaluation, factorization, interactions as inter,
-                         incremental, popularity, requests, sampling, saved_split)
-from ..sources.csv import csv_scan, csv_sink
+from ..operators import (approx, cleaning, content, encoding, evaluation, factorization, implicit, incremental,
+                         interactions as inter, popularity, requests, sampling, saved_split)
+from ..sources.csv import csv_scan, csv_sink, purchase_log_csv
 from ..sources import tables
 from .context import PurchaseData
 from ..session import Workspace
@@ -28,6 +28,12 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.work.write(cleaning.clean_transactions(d.raw), "clean_lines")
 
 
+def import_purchase_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load a purchase log kept as raw CSV files into clean, typed lines, written as a table."""
+    lines = cleaning.clean_transactions(purchase_log_csv(spark, csv_dir)).drop("purchased_at")
+    return Workspace(spark, "csv_import").write(lines, "clean_lines")
+
+
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines the cleaning step drops, with the reason, written as their own table."""
     d = PurchaseData(spark, data_dir, "rejected_lines")
@@ -62,7 +68,7 @@ def eligible_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interactions of eligible customers, written as a table."""
     d = PurchaseData(spark, data_dir, "build_interactions")
-    return d.work.write(d.interactions, "interactions")
+    return d.interactions
 
 
 def interaction_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +82,9 @@ def purchased_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 70/30 split; train and test are written as separate tables."""
+    """The 70/30 split, written with train and test in folders of their own."""
     d = PurchaseData(spark, data_dir, "holdout_split")
-    train = d.work.write(d.train, "train")
-    test = d.work.write(d.test, "test")
-    return (train.withColumn("split", F.lit("train"))
-            .unionByName(test.withColumn("split", F.lit("test"))))
+    return d.split
 
 
 def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +144,6 @@ def popularity_customer_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job: clean, interactions, split, popularity fit and recall at 5 and 10."""
     d = PurchaseData(spark, data_dir, "popularity_evaluation")
-    d.work.write(d.clean, "clean_lines")
-    d.work.write(d.interactions, "interactions")
-    d.work.write(d.split, "split", partition_by=["split"])
     per_customer = d.work.write(evaluation.customer_recall(_popularity_positions(d, d.popularity)),
                                 "customer_metrics")
     return d.work.write(evaluation.global_recall(per_customer, popularity.MODEL_NAME), "global_metrics")
@@ -226,6 +226,30 @@ def content_recommendations_all(spark: SparkSession, data_dir: str) -> DataFrame
     return content.recommendations_unbought(d.similar, d.interactions)
 
 
+def content_recommendations_diverse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten content-based recommendations per customer, at most three of one store category."""
+    d = PurchaseData(spark, data_dir)
+    return content.diverse_recommendations(d.profiles, d.vectors, d.catalog, d.vocabulary, d.interactions,
+                                           tables.shelf_categories(spark, data_dir))
+
+
+def recommend_to_newcomers(spark: SparkSession, data_dir: str, old_batch: DataFrame, new_batch: DataFrame) -> DataFrame:
+    """Recommendations for customers who became eligible with the new batch of raw lines.
+
+    The content model is fitted on the old batch and saved; the newcomers'
+    profiles are built on the saved vectors, without a new fit.
+    """
+    fitted = PurchaseData(spark, data_dir, "content_model_fit", old_batch)
+    path = Workspace(spark, "content_model").path
+    fitted.content_model.save(path)
+    model = content.ContentModel.load(spark, path)
+    now = PurchaseData(spark, data_dir, "newcomers", old_batch.unionByName(new_batch))
+    bought = now.interactions.join(fitted.eligible, "customer_id", "left_anti")
+    names = model.catalog.select("product_id", "prod_name")
+    return (model.recommend_unbought(bought).join(names, "product_id", "left")
+            .select("customer_id", "rank", "product_id", "score", "prod_name"))
+
+
 def _content_positions(d: PurchaseData) -> DataFrame:
     return evaluation.hit_positions(evaluation.score_by_pair(d.candidates, d.similar))
 
@@ -241,9 +265,6 @@ def content_customer_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job: fit the content model and measure recall at 5 and 10."""
     d = PurchaseData(spark, data_dir, "content_evaluation")
-    d.work.write(d.vocabulary, "vocabulary")
-    d.work.write(d.vectors, "product_vectors")
-    d.work.write(d.profiles, "customer_profiles")
     per_customer = d.work.write(evaluation.customer_recall(_content_positions(d)), "customer_metrics")
     return d.work.write(evaluation.global_recall(per_customer, content.MODEL_NAME), "global_metrics")
 
@@ -305,6 +326,14 @@ def svd_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.work.write(evaluation.global_recall(per_customer, factorization.MODEL_NAME), "global_metrics")
 
 
+def implicit_feedback_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn tastes from purchases as implicit feedback; write the model and ten products per train customer."""
+    d = PurchaseData(spark, data_dir, "implicit_feedback")
+    model = implicit.fit(d.matrix)
+    model.write().save(d.work.table_path("model"))
+    return d.work.write(implicit.recommend_unbought(model, d.matrix), "recommendations")
+
+
 # --- all models ------------------------------------------------------------------
 
 def _per_customer_by_model(d: PurchaseData) -> list[tuple[str, DataFrame]]:
@@ -368,12 +397,13 @@ def serve_requests(d: PurchaseData, valid: DataFrame) -> DataFrame:
 
 # --- categorical encoding --------------------------------------------------------
 
-def _labelled(spark: SparkSession, data_dir: str):
+def _fitted_encoding(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Labelled rows with the codes and frequency indexes fitted on them, both saved as tables."""
+    work = Workspace(spark, job)
     labelled = tables.labelled_buys(spark, data_dir)
-    codes = encoding.category_codes(labelled).checkpoint(eager=True)
-    coded = encoding.with_codes(labelled, codes)
-    model = encoding.encoding_pipeline().fit(coded)
-    return codes, coded, model
+    codes = work.write(encoding.category_codes(labelled), "category_codes")
+    index = work.write(encoding.frequency_index(encoding.with_codes(labelled, codes)), "frequency_index")
+    return labelled, codes, index
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,26 +411,19 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, coded, model = _labelled(spark, data_dir)
-    return encoding.frequency_index(coded, model)
+    return _fitted_encoding(spark, data_dir, "frequency_index")[2]
 
 
 def one_hot_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, coded, model = _labelled(spark, data_dir)
-    indexed = model.stages[0].transform(coded)
-    return encoding.one_hot_positions(indexed, encoding.fitted_widths(model))
+    labelled, codes, index = _fitted_encoding(spark, data_dir, "one_hot_vectors")
+    indexed = encoding.with_indexes(encoding.with_codes(labelled, codes), index)
+    return encoding.one_hot_positions(indexed, encoding.one_hot_widths(index))
 
 
 def labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole encoding job: write the examples, the codes, the indexes and the fitted pipeline."""
-    d = PurchaseData(spark, data_dir, "labelled_examples")
-    codes, coded, model = _labelled(spark, data_dir)
-    d.work.write(codes, "category_codes")
-    d.work.write(encoding.frequency_index(coded, model), "frequency_index")
-    model.write().save(d.work.table_path("encoding_pipeline"))
-    indexed = model.stages[0].transform(coded)
-    positions = encoding.one_hot_positions(indexed, encoding.fitted_widths(model))
-    return d.work.write(encoding.sparse_features(positions), "labelled_examples")
+    """Whole encoding job: write the examples, and the codes and indexes that encode later rows alike."""
+    labelled, codes, index = _fitted_encoding(spark, data_dir, "labelled_examples_fit")
+    return Workspace(spark, "labelled_examples").write(encoding.encode(labelled, codes, index), "examples")
 
 
 def buy_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:

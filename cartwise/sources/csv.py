@@ -1,4 +1,4 @@
-"""Headed CSV in and out, for exchanging splits with other tools.
+"""Headed CSV in and out, for purchase logs kept as CSV and for exchanging splits with other tools.
 
 Text is quoted with doubled quotes, so names holding commas, quotes or line
 breaks read back unchanged; white space is never trimmed. An empty text is
@@ -13,6 +13,14 @@ from pyspark.sql.types import StringType, StructType
 
 EMPTY_MARK = "\x00"  # what a quoted empty text reads as, so that it isn't taken for a null
 
+# Fields of a raw purchase log that stand for a missing value, besides the empty one.
+MISSING_FIELDS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "N/A", "NA",
+                  "NULL", "NaN", "n/a", "nan", "null")
+
+# The columns of a raw purchase log by position; its header leaves the first one blank and calls the fourth "transaction".
+RAW_LOG = "transaction_id string, customer_id string, product_id string, purchase_count string, " \
+          "prod_name string, prod_cat string, prod_attr string"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -34,3 +42,24 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     df = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue=EMPTY_MARK).csv(path)
     return df.select(*[F.when(F.col(f.name) == EMPTY_MARK, "").otherwise(F.col(f.name)).alias(f.name)
                        if isinstance(f.dataType, StringType) else f.name for f in df.schema])
+
+
+def purchase_log_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw purchase lines from CSV files, in the columns and types of the purchase log table.
+
+    Such files hold no time of purchase, so ``purchased_at`` is null. Numbers
+    may be written as decimals (``101.0``); a field that is no number is null.
+    A file with line breaks inside texts is read by one task, so a long log
+    should come as many files.
+    """
+    text = csv_scan(spark, path, RAW_LOG)
+    present = text.select(*[F.when(~F.col(c).isin("", *MISSING_FIELDS), F.col(c)).alias(c) for c in text.columns])
+
+    def whole(name: str):
+        return F.col(name).try_cast("decimal(38,0)").try_cast("long").alias(name)
+
+    def number(name: str):
+        return F.col(name).try_cast("double").alias(name)
+
+    return present.select(whole("transaction_id"), number("customer_id"), whole("product_id"), number("purchase_count"),
+                          "prod_name", "prod_cat", "prod_attr", F.lit(None).cast("timestamp").alias("purchased_at"))

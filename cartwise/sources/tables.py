@@ -49,6 +49,11 @@ REC_REQUESTS = StructType([
     StructField("requested_at", TimestampType()),
 ])
 
+SHELF_CATEGORIES = StructType([
+    StructField("product_id", LongType()),
+    StructField("category", StringType()),
+])
+
 STOP_TERMS = StructType([StructField("term", StringType())])
 
 SCHEMAS = {
@@ -56,6 +61,7 @@ SCHEMAS = {
     "labelled_buys": LABELLED_BUYS,
     "holdout_rows": HOLDOUT_ROWS,
     "rec_requests": REC_REQUESTS,
+    "shelf_categories": SHELF_CATEGORIES,
     "stop_terms": STOP_TERMS,
 }
 
@@ -87,3 +93,7 @@ def rec_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stop_terms")
+
+
+def shelf_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "shelf_categories")
