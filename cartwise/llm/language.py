@@ -95,8 +95,8 @@ class Model:
         grams, scripts = counts[:, :GRAMS] + 0.5, counts[:, GRAMS:]
         logs = np.log(grams / grams.sum(axis=1, keepdims=True))
         self.grams = np.ascontiguousarray(logs - logs.max(axis=0), np.float32)
-        share = scripts / np.maximum(scripts.sum(axis=0), 1)
-        self.barred = np.where((share < 0.001) & (share.max(axis=0) > 0), -1e4, 0).astype(np.float32)
+        share = scripts / np.maximum(scripts.sum(axis=1, keepdims=True), 1)  # of a language's own words, however few
+        self.barred = np.where((share < 0.001) & (share.max(axis=0) >= 0.001), -1e4, 0).astype(np.float32)
         self.barred[:, 0] = 0
 
     def word_scores(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

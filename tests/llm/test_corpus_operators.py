@@ -221,3 +221,11 @@ def test_languages_and_their_spans(spark, data_root):
     assert [s.lang for s in out[0].spans] == ["en", "fr"] and abs(out[0].spans[0].end_word - 60) <= 2
     assert [(out[k].lang, out[k].score, out[k].spans) for k in (1, 2, 3)] == [("und", 0.0, [])] * 3
     assert out[4].lang != "und"
+
+
+def test_a_language_with_few_texts_is_found(spark):
+    """Made-up texts; the second language has under 0.1 % of the words in their common script."""
+    common, rare = "the house and the garden ", "la casa y el jardín "
+    learnt = spark.createDataFrame([(common * 1000, "en")] * 4 + [(rare * 2, "es")], "text string, lang string")
+    label = language.labels(language.fit(learnt))
+    assert [r[0] for r in spark.createDataFrame([(common,), (rare,)], "text string").select(label("text").lang).collect()] == ["en", "es"]
