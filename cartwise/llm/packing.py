@@ -3,8 +3,9 @@
 Each document is its byte-pair ids and an end id. Only documents longer than a
 sequence are cut: full pieces from the end, what is left over first. Pieces are
 packed in groups of bounded size, each by best fit and then a local search that
-moves documents between underfull bins or exchanges one for one or two for one.
-Each exchange raises the sum of squared fills, so nearly empty bins run dry.
+exchanges up to two documents of any underfull bin for up to two of another.
+Each exchange raises the sum of squared fills, so nearly empty bins run dry. The
+search ends when no exchange does so or no packing could have fewer bins.
 
 A null or empty text is the end id alone. Repeated rows are packed as often as
 they occur.
@@ -15,7 +16,9 @@ from __future__ import annotations
 import base64
 import functools
 import re
-from collections.abc import Callable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -27,8 +30,6 @@ from pyspark.sql import functions as F
 CAPACITY = 2048
 END_ID = 0
 GROUP_PIECES = 32_768
-EXCHANGES = 500  # of the local search in a group, and the bins that it looks at for each
-NEIGHBOURS = 128
 CACHED_WORDS = 300_000
 LONGEST_CACHED = 48
 
@@ -103,88 +104,130 @@ def pieces(ranks: bytes, capacity: int = CAPACITY) -> Callable[[str], Column]:
     return F.arrow_udf(cut, "array<struct<piece:int,start:long,ids:binary>>")
 
 
-class Bins:
-    """Bins of piece numbers with their fills."""
-
-    def __init__(self, lengths: np.ndarray, capacity: int):
-        self.lengths, self.capacity = lengths.tolist(), capacity
-        self.held: list[list[int]] = []
-        self.fill: list[int] = []
-        self._best_fit(np.argsort(-lengths, kind="stable").tolist())
-
-    def _best_fit(self, order: list[int]) -> None:
-        """Largest first, each into the fullest bin that has room; ``levels`` marks the room sizes that exist."""
-        by_room: dict[int, list[int]] = {}
-        levels = 0
-        for k in order:
-            size = self.lengths[k]
-            fitting = levels >> size
-            if fitting:
-                room = size + (fitting & -fitting).bit_length() - 1
-                at = by_room[room].pop()
-                if not by_room[room]:
-                    levels ^= 1 << room
-            else:
-                room, at = self.capacity, len(self.held)
-                self.held.append([])
-                self.fill.append(0)
-            self.held[at].append(k)
-            self.fill[at] += size
-            if room > size:
-                by_room.setdefault(room - size, []).append(at)
-                levels |= 1 << (room - size)
-
-    def empty_bins(self) -> None:
-        """Exchange documents among the least filled bins while the others could hold what one of them has."""
-        total = sum(self.lengths)
-        for _ in range(EXCHANGES):
-            fill = np.array(self.fill)
-            if (np.count_nonzero(fill) - 1) * self.capacity < total:
-                return
-            open_bins = np.flatnonzero((fill > 0) & (fill < self.capacity))
-            order = open_bins[np.argsort(fill[open_bins], kind="stable")][:NEIGHBOURS].tolist()
-            if not any(self._improve(source, order[n + 1 :]) for n, source in enumerate(order)):
-                return
-
-    def _improve(self, source: int, others: list[int]) -> bool:
-        """Make the exchange out of one bin into a fuller one that raises the sum of squared fills most."""
-        # What can come back for a document: nothing, one document, or two of one bin.
-        back = [(b, items) for b in others for items in [(), *((i,) for i in self.held[b]),
-                *((i, j) for n, i in enumerate(self.held[b]) for j in self.held[b][:n])]]
-        if not back:
-            return False
-        sizes = np.array([sum(self.lengths[i] for i in items) for _, items in back])
-        fills = np.array([self.fill[b] for b, _ in back])
-        best = (0, None, None)
-        for k in self.held[source]:
-            gain = self.lengths[k] - sizes
-            rise = np.where((gain > 0) & (fills + gain <= self.capacity), gain * (fills + gain - self.fill[source]), 0)
-            if rise.max() > best[0]:
-                best = (int(rise.max()), k, int(rise.argmax()))
-        if best[1] is None:
-            return False
-        target, items = back[best[2]]
-        self._exchange(source, target, best[1], items)
-        return True
-
-    def _exchange(self, source: int, target: int, k: int, items: tuple[int, ...]) -> None:
-        gain = self.lengths[k] - sum(self.lengths[i] for i in items)
-        self.held[source] = [i for i in self.held[source] if i != k] + list(items)
-        self.held[target] = [i for i in self.held[target] if i not in items] + [k]
-        self.fill[source] -= gain
-        self.fill[target] += gain
+def _best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
+    """Piece numbers by bin: largest first, each into the fullest bin that has room."""
+    held: list[list[int]] = []
+    by_room: dict[int, list[int]] = {}
+    levels = 0  # marks the room sizes that exist
+    for k in np.argsort(-lengths, kind="stable").tolist():
+        size = int(lengths[k])
+        fitting = levels >> size
+        if fitting:
+            room = size + (fitting & -fitting).bit_length() - 1
+            at = by_room[room].pop()
+            if not by_room[room]:
+                levels ^= 1 << room
+        else:
+            room, at = capacity, len(held)
+            held.append([])
+        held[at].append(k)
+        if room > size:
+            by_room.setdefault(room - size, []).append(at)
+            levels |= 1 << (room - size)
+    return held
+
+
+class Exchanges:
+    """Local search over all underfull bins; those that hold the same lengths are one kind and are tried once.
+
+    Taking up to two documents out of a bin leaves a base. Of two bins, the one
+    with the larger base should get the larger part, if that fits. So it is
+    enough to know the smallest part beside each base.
+    """
+
+    def __init__(self, bins: Iterable[tuple[int, ...]], capacity: int):
+        self.capacity = capacity
+        self.counts: dict[tuple[int, ...], int] = {}
+        self.parts: dict[tuple[int, ...], dict[int, tuple[int, ...]]] = {}  # of underfull kinds: documents by their sum
+        self.by_fill: dict[int, dict[tuple[int, ...], None]] = defaultdict(dict)
+        self.beside = np.zeros((capacity + 1, capacity + 1), np.int32)  # kinds by base and part
+        self.smallest = np.full(capacity + 1, capacity + 1)
+        for kind, n in Counter(bins).items():
+            self._add(kind, n)
+
+    def _add(self, kind: tuple[int, ...], n: int) -> None:
+        before = self.counts.get(kind, 0)
+        self.counts[kind] = before + n
+        fill = sum(kind)
+        if not before and 0 < fill < self.capacity:
+            twice = [x for k, x in enumerate(kind) if k < 2 or kind[k - 2] != x]
+            self.parts[kind] = {sum(x): x for size in range(3) for x in combinations(twice, size)}
+            self.by_fill[fill][kind] = None
+            self._index(kind, 1)
+        if not self.counts[kind]:
+            del self.counts[kind]
+            if kind in self.parts:
+                self._index(kind, -1)
+                del self.parts[kind], self.by_fill[fill][kind]
+
+    def _index(self, kind: tuple[int, ...], change: int) -> None:
+        part = np.array(list(self.parts[kind]))
+        base = sum(kind) - part
+        self.beside[base, part] += change
+        if change > 0:
+            self.smallest[base] = np.minimum(self.smallest[base], part)
+        else:
+            base = base[(self.beside[base, part] == 0) & (self.smallest[base] == part)]
+            left = self.beside[base] > 0
+            self.smallest[base] = np.where(left.any(axis=1), left.argmax(axis=1), self.capacity + 1)
+
+    def run(self, least: int) -> None:
+        """Exchange until nothing raises the sum of squared fills or only ``least`` bins are in use."""
+        used, found = sum(self.counts.values()), True
+        while found:
+            found = False
+            for kind in sorted(self.parts, key=sum):
+                while used > least and kind in self.parts and (emptied := self._improve(kind)) is not None:
+                    used, found = used - emptied, True
+                if used <= least:
+                    return
+
+    def _improve(self, kind: tuple[int, ...]) -> int | None:
+        """Make the best exchange that gives a larger part away, in all bins alike; how many bins it empties."""
+        alone = self.counts[kind] == 1
+        if alone:  # a bin has no exchange with itself
+            self._index(kind, -1)
+        parts, base = np.sort(list(self.parts[kind])), np.arange(self.capacity + 1)
+        part = parts[np.searchsorted(parts, self.capacity - base, "right") - 1]  # the largest that fits
+        rise = np.where(part > self.smallest, (part - self.smallest) * (base + part - sum(kind)), 0)
+        at = int(rise.argmax())
+        given, taken = int(part[at]), int(self.smallest[at])
+        if alone:
+            self._index(kind, 1)
+        if rise[at] <= 0:
+            return None
+        other = next(k for k in self.by_fill[at + taken] if taken in self.parts[k] and not (alone and k == kind))
+        n = self.counts[kind] // 2 if other == kind else min(self.counts[kind], self.counts[other])
+        out, back = self.parts[kind][given], self.parts[other][taken]
+        poorer, richer = _swap(kind, out, back), _swap(other, back, out)
+        for k, change in ((kind, -n), (other, -n), (richer, n), *([(poorer, n)] if poorer else [])):
+            self._add(k, change)
+        return 0 if poorer else n
+
+
+def _swap(kind: tuple[int, ...], out: tuple[int, ...], back: tuple[int, ...]) -> tuple[int, ...]:
+    held = [*kind, *back]
+    for x in out:
+        held.remove(x)
+    return tuple(sorted(held))
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each length and its offset there."""
-    bins = Bins(lengths, capacity)
-    bins.empty_bins()
+    held = _best_fit(lengths, capacity)
+    # Documents longer than half a bin can't share one.
+    least = max(-(-int(lengths.sum()) // capacity), int(np.count_nonzero(2 * lengths > capacity)))
+    if len(held) > least:
+        search = Exchanges((tuple(sorted(lengths[k].tolist())) for k in held), capacity)
+        search.run(least)
+        alike = defaultdict(list)
+        for k, size in enumerate(lengths.tolist()):
+            alike[size].append(k)
+        held = [[alike[size].pop() for size in kind] for kind, n in search.counts.items() for _ in range(n)]
     number, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    for at, held in enumerate(bins.held):
-        place = 0
-        for k in held:
-            number[k], offset[k] = at, place
-            place += bins.lengths[k]
+    for at, inside in enumerate(held):
+        number[inside] = at
+        offset[inside] = np.cumsum(lengths[inside]) - lengths[inside]
     return number, offset
 
 

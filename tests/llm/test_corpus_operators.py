@@ -151,6 +151,13 @@ def test_exchanges_empty_a_bin():
     assert len(set(bins)) == 3 and max(offsets + lengths) <= 10
 
 
+def test_exchanges_reach_beyond_many_bins_alike():
+    """The 300 emptiest bins of best fit hold the same lengths; what they need lies in fuller ones."""
+    lengths = np.repeat([1034, 532, 522, 492], [300, 300, 300, 600])
+    bins, offsets = packing.pack_lengths(lengths, 2048)
+    assert len(set(bins)) == 450 and max(offsets + lengths) <= 2048
+
+
 def test_shards_are_even_and_stable(docs, rows, none):
     placed = shards.slot_rows(docs)
     sizes = shards.slot_bytes(placed)
