@@ -10,6 +10,9 @@ Learning ignores rows without a language.
 
 from __future__ import annotations
 
+import functools
+import sys
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,14 +28,23 @@ GRAMS = 1 << 16
 SWITCH_PENALTY = 12.0  # log-likelihood that a change of language must gain
 BLOCK_BYTES = 4_000_000
 
-#: First code point of each range of scripts: symbols, Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic,
-#: South Asian scripts, Thai and neighbours, Georgian, Hangul, other, punctuation, kana, Han, other, Hangul, other.
-SCRIPT_STARTS = np.array([0, 0xC0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0x10A0, 0x1100, 0x1200,
-                          0x2000, 0x3040, 0x3400, 0xA000, 0xAC00, 0xD7B0])
-SCRIPTS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 0, 12, 13, 11, 10, 11], np.uint8)
+#: First code point of each range of scripts: Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, South Asian
+#: scripts, Thai and neighbours, Georgian, Hangul, other, Latin, other, Han, kana, Han, other, Hangul, other.
+SCRIPT_STARTS = np.array([0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0x10A0, 0x1100, 0x1200,
+                          0x2000, 0x2C00, 0x3000, 0x3040, 0x3400, 0xA000, 0xAC00, 0xD7B0])
+SCRIPTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 1, 11, 13, 12, 13, 11, 10, 11], np.uint8)
 SCRIPT_COUNT = 14
 
 
+@functools.cache
+def _script_table() -> np.ndarray:
+    """The script of every code point, 0 for what is no letter; long enough for any four bytes."""
+    letters = [k for k in range(sys.maxunicode + 1) if unicodedata.category(chr(k))[0] == "L"]
+    table = np.zeros(1 << 21, np.uint8)
+    table[letters] = SCRIPTS[np.searchsorted(SCRIPT_STARTS, letters, "right") - 1]
+    return table
+
+
 def _scripts(data: np.ndarray) -> np.ndarray:
     """The script of each character at its first byte, 0 where there is no letter."""
     out = ((LOWER[data] >= 97) & (LOWER[data] <= 122)).astype(np.uint8)
@@ -43,7 +55,7 @@ def _scripts(data: np.ndarray) -> np.ndarray:
         lead = data[at]
         point = np.where(lead < 0xE0, (a & 31) << 6 | b,
                          np.where(lead < 0xF0, (a & 15) << 12 | b << 6 | c, (a & 7) << 18 | b << 12 | c << 6 | d))
-        out[at] = SCRIPTS[np.searchsorted(SCRIPT_STARTS, point, "right") - 1]
+        out[at] = _script_table()[point]
     return out
 
 

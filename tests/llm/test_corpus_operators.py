@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -117,6 +118,13 @@ def test_components_of_long_and_wide_graphs(spark):
     assert found == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(100, 141), 100), 199: 199, 200: 199}
 
 
+def test_only_letters_speak_for_a_language():
+    """Emoji and full-width punctuation are no letters; Tifinagh and Coptic have some."""
+    model = language.Model(["en"], np.ones((1, language.GRAMS + language.SCRIPT_COUNT)))
+    texts = pa.array(["\U0001f600 \U0001f680", "\uff01\uff1f", "\u2d30\u2d31", "\u2c81\u2c83", "h\u00e9"])
+    assert [x["lang"] for x in model.label(texts).to_pylist()] == ["und", "und", "en", "en", "en"]
+
+
 def test_packing_places_every_token(docs, rows, none):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
