@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm import (exact_dedup, jaccard_join, language, packing, pieces, quality, shards, substring_dedup, vector_search,
-                          warc)
+                          warc, word_pieces)
 from cartwise.session import Workspace
 
 
@@ -77,6 +77,15 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2(pieces.decoder(model)("ids"), 256).alias("decoded_sha256"))
 
 
+def document_word_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased byte-pair ids of each document and the text they decode to, as digests."""
+    both = word_pieces.round_trip(_tokenizer_file("word_bpe_49k.json"))
+    found = read(spark, data_dir, "documents").select("doc_id", both("text").alias("found"))
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(" ", F.col("found.ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("found.decoded", 256).alias("decoded_sha256"))
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Place every document's tokens in sequences of at most 2048."""
     cut = packing.pieces(_tokenizer_file("byte_bpe_50k.tiktoken"))
