@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm import (exact_dedup, jaccard_join, language, packing, pieces, quality, shards, substring_dedup, vector_search,
-                          warc, word_pieces)
+from cartwise.llm import (exact_dedup, jaccard_join, language, packing, pieces, quality, shards, spelling, substring_dedup,
+                          vector_search, warc, word_pieces)
 from cartwise.session import Workspace
 
 
@@ -123,3 +123,22 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates each document belongs to, named by its smallest doc_id."""
     found = jaccard_join.near_duplicates(read(spark, data_dir, "documents"))
     return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+
+
+SLIP_RATE = 97
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent words of all documents, each with the commoner spelling it is a variant of.
+
+    One occurrence in ``SLIP_RATE``, chosen by a checksum of document and word, loses a letter
+    first, so that slips of known origin are among the variants.
+    """
+    runs = F.regexp_extract_all("text", F.lit(spelling.LETTER_RUN), F.lit(0))
+    words = (read(spark, data_dir, "documents").select("doc_id", F.explode(runs).alias("word"))
+             .withColumn("word", spelling.ascii_lower(F.col("word")))
+             .withColumn("checksum", F.crc32(F.concat_ws(":", F.col("doc_id").cast("string"), "word").cast("binary"))))
+    lost = (F.col("checksum") % F.length("word")).cast("int")
+    shortened = F.concat(F.substring("word", F.lit(1), lost), F.substring("word", lost + 2, F.length("word")))
+    return spelling.variants(spelling.word_counts(
+        words.select(F.when(F.col("checksum") % SLIP_RATE == 0, shortened).otherwise(F.col("word")).alias("word"))))
