@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm import (exact_dedup, jaccard_join, language, packing, pieces, quality, shards, spelling, substring_dedup,
-                          vector_search, warc, word_pieces)
+                          vector_codes, vector_search, warc, word_pieces)
 from cartwise.session import Workspace
 
 
@@ -142,3 +143,13 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     shortened = F.concat(F.substring("word", F.lit(1), lost), F.substring("word", lost + 2, F.length("word")))
     return spelling.variants(spelling.word_counts(
         words.select(F.when(F.col("checksum") % SLIP_RATE == 0, shortened).otherwise(F.col("word")).alias("word"))))
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four bytes for each embedding, with the error that they leave, alone and by label."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "label", vector_codes.scaled("embedding", 1024).alias("vector"))
+    coded, books = vector_codes.compress(vectors)
+    by_label = coded.groupBy("row.label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "_label")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return (coded.join(by_label, F.col("row.label").eqNullSafe(F.col("_label")))
+            .select("row.vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
