@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (approx, cleaning, content, encoding, evaluation, factorization, implicit, incremental,
+from ..operators import (also_bought, approx, cleaning, content, encoding, evaluation, factorization, implicit, incremental,
                          interactions as inter, popularity, requests, sampling, saved_split)
 from ..sources.csv import csv_scan, csv_sink, purchase_log_csv
 from ..sources import tables
@@ -336,32 +336,49 @@ def implicit_feedback_recommendations(spark: SparkSession, data_dir: str) -> Dat
 
 # --- all models ------------------------------------------------------------------
 
-def _per_customer_by_model(d: PurchaseData) -> list[tuple[str, DataFrame]]:
+def _models(d: PurchaseData) -> list[evaluation.Model]:
     pop_scores = d.popularity.select("product_id", F.col("purchase_count").alias("score"))
     return [
-        (popularity.MODEL_NAME,
-         evaluation.customer_recall(evaluation.hit_positions(evaluation.score_by_product(d.candidates, pop_scores)))),
-        (content.MODEL_NAME, evaluation.customer_recall(_content_positions(d))),
-        (factorization.MODEL_NAME, evaluation.customer_recall(_svd_positions(d))),
+        evaluation.Model(popularity.MODEL_NAME, lambda c: evaluation.score_by_product(c, pop_scores)),
+        evaluation.Model(content.MODEL_NAME, lambda c: evaluation.score_by_pair(c, d.similar)),
+        evaluation.Model(factorization.MODEL_NAME, lambda c: evaluation.score_by_pair(c, d.candidate_scores)),
     ]
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recall of all three models on one split and one set of negatives."""
-    d = PurchaseData(spark, data_dir, "compare_models")
+def evaluate_models(d: PurchaseData, models: list[evaluation.Model]) -> DataFrame:
+    """Recall of any models on one split and one set of negatives; writes each one's customer metrics."""
     rows = None
-    for name, per_customer in _per_customer_by_model(d):
-        written = d.work.write(per_customer, f"customer_metrics_{name.lower().replace(' ', '_')}")
-        row = evaluation.global_recall(written, name)
+    for model in models:
+        written = d.work.write(evaluation.evaluate(model, d.candidates), f"customer_metrics_{model.name.lower().replace(' ', '_')}")
+        row = evaluation.global_recall(written, model.name)
         rows = row if rows is None else rows.unionByName(row)
     return d.work.write(rows, "comparison")
 
 
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall of the popularity, content and SVD models on one split and one set of negatives."""
+    d = PurchaseData(spark, data_dir, "compare_models")
+    return evaluate_models(d, _models(d))
+
+
+def also_bought_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole job: fit the model of products bought by the same customers on train, measure its recall."""
+    d = PurchaseData(spark, data_dir, "also_bought_evaluation")
+    found = also_bought.co_purchases(d.train)
+    return evaluate_models(d, [evaluation.Model(also_bought.MODEL_NAME, lambda c: also_bought.score_candidates(found, c))])
+
+
+def also_bought_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the ten most often bought by the same customers, as a product page shows them."""
+    d = PurchaseData(spark, data_dir, "also_bought_products")
+    return d.work.write(also_bought.also_bought(also_bought.co_purchases(d.interactions)), "also_bought")
+
+
 def model_customer_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     d = PurchaseData(spark, data_dir)
     out = None
-    for name, per_customer in _per_customer_by_model(d):
-        ranked = evaluation.ranked_customers(per_customer.checkpoint(eager=True), name)
+    for model in _models(d):
+        ranked = evaluation.ranked_customers(evaluation.evaluate(model, d.candidates).checkpoint(eager=True), model.name)
         out = ranked if out is None else out.unionByName(ranked)
     return out
 
