@@ -89,7 +89,7 @@ def document_word_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Place every document's tokens in sequences of at most 2048."""
-    cut = packing.pieces(_tokenizer_file("byte_bpe_50k.tiktoken"))
+    cut = packing.pieces(_tokenizer_file("byte_bpe_50k.json"))
     rows = (docs.select("doc_id", F.inline(cut("text")))
             .select("doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                     F.crc32("ids").alias("ids_crc32")))

@@ -2,10 +2,12 @@
 
 Each document is its byte-pair ids and an end id. Only documents longer than a
 sequence are cut: full pieces from the end, what is left over first. Pieces are
-packed in groups of bounded size, each by best fit and then a local search that
-exchanges up to two documents of any underfull bin for up to two of another.
-Each exchange raises the sum of squared fills, so nearly empty bins run dry. The
-search ends when no exchange does so or no packing could have fewer bins.
+packed in groups of bounded size. In each group they fill bins as they come, and
+a local search exchanges up to two documents of any underfull bin for up to two
+of another. Each exchange raises the sum of squared fills, so nearly empty bins
+run dry. Where no exchange helps any more, the emptiest bins and some full ones
+are mixed and searched again, until no packing could have fewer bins. What is
+left underfull in the groups is packed together in the end.
 
 A null or empty text is the end id alone. Repeated rows are packed as often as
 they occur.
@@ -13,8 +15,8 @@ they occur.
 
 from __future__ import annotations
 
-import base64
 import functools
+import json
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
@@ -24,18 +26,25 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+from tokenizers import Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.llm.word_pieces import BYTE_LETTERS
+from cartwise.session import Workspace
+
 CAPACITY = 2048
 END_ID = 0
 GROUP_PIECES = 32_768
+MIXED_BINS = 40  # underfull ones, and as many full ones
+FRUITLESS_MIXES = 200  # in a row, after which the search gives up
 CACHED_WORDS = 300_000
 LONGEST_CACHED = 48
 
 #: How the vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BETWEEN_BLANKS = re.compile(r"[\s\x85] [\s\x85]")
+_LONG_RUN = re.compile(r"\s{2000}|\S{2000}")
 
 
 class ByteTokenizer:
@@ -45,16 +54,24 @@ class ByteTokenizer:
     of it, so words can be encoded one by one; such a text is encoded whole.
     """
 
-    def __init__(self, ranks: bytes):
-        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    def __init__(self, file: bytes):
+        saved, byte_of = json.loads(file), {letter: b for b, letter in enumerate(BYTE_LETTERS)}
+        special = {t["content"] for t in saved["added_tokens"]}
+        table = {bytes(map(byte_of.__getitem__, name)): k for name, k in saved["model"]["vocab"].items() if name not in special}
         self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        self.any_length = Tokenizer.from_buffer(file)
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self.words = _Words(self)
 
     def ids(self, text: str) -> bytes:
+        if _LONG_RUN.search(text):  # its time grows with the square of a run's length
+            return np.array(self.any_length.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Ids as 32-bit little-endian integers."""
+        """Ids as 32-bit little-endian integers; special tokens that the text names get their own ids."""
+        if self.special.search(text):
+            return np.array(self.any_length.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if _BETWEEN_BLANKS.search(text):
             return self.ids(text)
         first, *rest = text.split(" ")
@@ -77,16 +94,16 @@ class _Words(dict):
 
 
 @functools.lru_cache(2)
-def byte_tokenizer(ranks: bytes) -> ByteTokenizer:
-    """One tokenizer for each vocabulary and Python worker."""
-    return ByteTokenizer(ranks)
+def byte_tokenizer(file: bytes) -> ByteTokenizer:
+    """One tokenizer for each vocabulary file and Python worker."""
+    return ByteTokenizer(file)
 
 
-def pieces(ranks: bytes, capacity: int = CAPACITY) -> Callable[[str], Column]:
+def pieces(file: bytes, capacity: int = CAPACITY) -> Callable[[str], Column]:
     """A function from a text column's name to its array of (piece, start, ids), ids being packed integers."""
 
     def cut(texts: pa.Array) -> pa.Array:
-        tokenizer, counts, starts, parts = byte_tokenizer(ranks), [0], [], []
+        tokenizer, counts, starts, parts = byte_tokenizer(file), [0], [], []
         end = np.array([END_ID], "<u4").tobytes()
         for text in texts.to_pylist():
             ids = tokenizer.encode(text or "") + end
@@ -104,13 +121,12 @@ def pieces(ranks: bytes, capacity: int = CAPACITY) -> Callable[[str], Column]:
     return F.arrow_udf(cut, "array<struct<piece:int,start:long,ids:binary>>")
 
 
-def _best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
-    """Piece numbers by bin: largest first, each into the fullest bin that has room."""
+def _fill(lengths: list[int], capacity: int) -> list[tuple[int, ...]]:
+    """Put each length, as they come, into the fullest bin that has room."""
     held: list[list[int]] = []
     by_room: dict[int, list[int]] = {}
     levels = 0  # marks the room sizes that exist
-    for k in np.argsort(-lengths, kind="stable").tolist():
-        size = int(lengths[k])
+    for size in lengths:
         fitting = levels >> size
         if fitting:
             room = size + (fitting & -fitting).bit_length() - 1
@@ -120,11 +136,11 @@ def _best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
         else:
             room, at = capacity, len(held)
             held.append([])
-        held[at].append(k)
+        held[at].append(size)
         if room > size:
             by_room.setdefault(room - size, []).append(at)
             levels |= 1 << (room - size)
-    return held
+    return [tuple(sorted(kind)) for kind in held]
 
 
 class Exchanges:
@@ -212,22 +228,44 @@ def _swap(kind: tuple[int, ...], out: tuple[int, ...], back: tuple[int, ...]) ->
     return tuple(sorted(held))
 
 
+def _least_bins(lengths: np.ndarray, capacity: int) -> int:
+    """No packing has fewer: documents longer than half a bin can't share one."""
+    return max(-(-int(lengths.sum()) // capacity), int(np.count_nonzero(2 * lengths > capacity)))
+
+
+def _search(lengths: np.ndarray, capacity: int) -> Counter[tuple[int, ...]]:
+    """Exchange documents from a plain filling on; how many bins there are of each kind."""
+    search = Exchanges(_fill(lengths.tolist(), capacity), capacity)
+    search.run(_least_bins(lengths, capacity))
+    return Counter(search.counts)
+
+
+def _fewest_bins(lengths: np.ndarray, capacity: int) -> Counter[tuple[int, ...]]:
+    """Search all bins, then mixtures of some again and again while fewer may be possible."""
+    draw = np.random.default_rng(0)
+    bins, least, fruitless = _search(draw.permutation(lengths), capacity), _least_bins(lengths, capacity), 0
+    while bins.total() > least and fruitless < FRUITLESS_MIXES:
+        kinds = sorted((kind for kind in bins if sum(kind) < capacity), key=sum)
+        mixed = [kind for kind in kinds for _ in range(min(bins[kind], MIXED_BINS))][:MIXED_BINS]
+        full = [kind for kind, n in bins.items() if sum(kind) == capacity and len(kind) > 1 for _ in range(min(n, MIXED_BINS))]
+        mixed += [full[k] for k in draw.permutation(len(full))[:MIXED_BINS]]
+        found = _search(draw.permutation(np.concatenate(mixed)), capacity)
+        fruitless = 0 if found.total() < len(mixed) else fruitless + 1
+        if found.total() <= len(mixed):
+            bins = bins - Counter(mixed) + found
+    return bins
+
+
 def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each length and its offset there."""
-    held = _best_fit(lengths, capacity)
-    # Documents longer than half a bin can't share one.
-    least = max(-(-int(lengths.sum()) // capacity), int(np.count_nonzero(2 * lengths > capacity)))
-    if len(held) > least:
-        search = Exchanges((tuple(sorted(lengths[k].tolist())) for k in held), capacity)
-        search.run(least)
-        alike = defaultdict(list)
-        for k, size in enumerate(lengths.tolist()):
-            alike[size].append(k)
-        held = [[alike[size].pop() for size in kind] for kind, n in search.counts.items() for _ in range(n)]
+    alike = defaultdict(list)
+    for k, size in enumerate(lengths.tolist()):
+        alike[size].append(k)
     number, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    for at, inside in enumerate(held):
+    for at, kind in enumerate(_fewest_bins(lengths, capacity).elements()):
+        inside = [alike[size].pop() for size in kind]
         number[inside] = at
-        offset[inside] = np.cumsum(lengths[inside]) - lengths[inside]
+        offset[inside] = np.cumsum(kind) - kind
     return number, offset
 
 
@@ -235,15 +273,33 @@ def pack(rows: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PI
     """Add sequence_id and offset to rows with a length of at most ``capacity``.
 
     Groups are dealt by a hash of all columns and hold about ``group_pieces``
-    rows, so a task's memory does not grow with the table. Each group can leave
-    one sequence partly filled.
+    rows, so a task's memory does not grow with the table. The emptiest
+    sequences of all groups are packed again together, which is a small part of
+    the rows; so only the last group can leave one partly filled for want of rows.
     """
-    groups = -(-rows.count() // group_pieces) or 1
-    dealt = rows.withColumn("pack_group", F.pmod(F.xxhash64(*rows.columns), F.lit(groups)).cast("int"))
-
-    def one_group(frame: pd.DataFrame) -> pd.DataFrame:
-        number, offset = pack_lengths(frame["length"].to_numpy(), capacity)
-        return frame.assign(sequence_id=number * groups + frame["pack_group"], offset=offset).drop(columns="pack_group")
-
+    space, turn, done = Workspace(rows.sparkSession, "packing"), 0, None
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return dealt.groupBy("pack_group").applyInPandas(one_group, f"{schema}, sequence_id long, offset long")
+    while True:
+        groups = -(-rows.count() // group_pieces) or 1
+        dealt = rows.withColumn("pack_group", F.pmod(F.xxhash64(*rows.columns, F.lit(turn)), F.lit(groups)).cast("int"))
+        packed = dealt.groupBy("pack_group").applyInPandas(
+            functools.partial(_pack_group, capacity=capacity, groups=groups, turn=turn),
+            f"{schema}, sequence_id long, offset long, again boolean")
+        packed = space.write(packed, f"turn-{turn}")
+        settled = packed.where("not again").drop("again")
+        done = settled if done is None else done.unionByName(settled)
+        if groups == 1:
+            return done
+        rows, turn = packed.where("again").select(rows.columns), turn + 1
+
+
+def _pack_group(frame: pd.DataFrame, capacity: int, groups: int, turn: int) -> pd.DataFrame:
+    """Pack one group; of several, the emptiest sequences are marked to be packed again."""
+    lengths = frame["length"].to_numpy()
+    number, offset = pack_lengths(lengths, capacity)
+    fill = np.bincount(number, lengths)
+    emptiest = np.zeros(len(fill), bool)
+    if groups > 1:
+        emptiest[np.argsort(fill, kind="stable")[: min(MIXED_BINS, len(fill) // 4)]] = True  # most must stay, or it never ends
+    numbers = (number * groups + frame["pack_group"]) * 32 + turn
+    return frame.assign(sequence_id=numbers, offset=offset, again=emptiest[number]).drop(columns="pack_group")

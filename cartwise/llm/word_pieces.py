@@ -94,6 +94,9 @@ def _byte_letters() -> str:
     return "".join(chr(b) if b in visible else chr(256 + hidden.index(b)) for b in range(256))
 
 
+BYTE_LETTERS = _byte_letters()
+
+
 class WordPieces:
     """Encoder and decoder of one vocabulary file.
 
@@ -113,7 +116,7 @@ class WordPieces:
         names = dict(zip(vocabulary.values(), vocabulary))
         self.names = pa.array([names.get(k, "") for k in range(max(names) + 1)])
         self.byte_of = np.zeros(512, np.int64)
-        self.byte_of[[ord(letter) for letter in _byte_letters()]] = np.arange(256)
+        self.byte_of[[ord(letter) for letter in BYTE_LETTERS]] = np.arange(256)
         self._compile(vocabulary, saved["model"])
         self.words: dict[bytes, bytes] = {}  # ids of runs without white space met before
 
@@ -121,7 +124,7 @@ class WordPieces:
         end = model["end_of_word_suffix"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         spelled = {name: (letter,) for name, letter in self.special.items()}
-        for b, letter in enumerate(_byte_letters()):
+        for b, letter in enumerate(BYTE_LETTERS):
             spelled[letter], spelled[letter + end] = (b,), (b + 256,)
         self.table = ArcTable(len(self.names), [vocabulary[n] for n in spelled],
                               [vocabulary[n] for n, path in spelled.items() if path[0] < 256])

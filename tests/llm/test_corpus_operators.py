@@ -127,7 +127,6 @@ def test_only_letters_speak_for_a_language():
 
 def test_packing_places_every_token(docs, rows, none):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ids = {i: np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for i, t, *_ in rows}
     sequences, covered = collections.defaultdict(list), collections.Counter()
     for r in jobs.pack_documents(docs).collect():
@@ -144,14 +143,37 @@ def test_packing_places_every_token(docs, rows, none):
 
 def test_tokens_of_words_join_to_those_of_the_text():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     draw = random.Random(2)
-    own = packing.byte_tokenizer(jobs._tokenizer_file("byte_bpe_50k.tiktoken"))
+    own = packing.byte_tokenizer(jobs._tokenizer_file("byte_bpe_50k.json"))
     for _ in range(3000):
         text = "".join(draw.choices(["a", "it's", " ", " ", "\n", "\t", "9", "é", "!", " ", "漢", "<|endoftext|>"], k=draw.randrange(12)))
         assert np.frombuffer(own.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_long_runs_and_special_tokens():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    own = packing.byte_tokenizer(jobs._tokenizer_file("byte_bpe_50k.json"))
+    assert np.frombuffer(own.encode("<|endoftext|>"), "<u4").tolist() == [50256]
+    for text in ("\n" * 2_000_000, "a " + "\n" * 9000 + " b", "xy" * 50_000 + " z", "a\n <|endoftext|> b"):
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_groups_share_what_they_leave_over(spark):
+    """Seven groups alone would each leave a sequence partly filled; together they need one more than the least at most."""
+    draw = random.Random(1)
+    lengths = [draw.randrange(1, 700) for _ in range(2000)]
+    rows = spark.createDataFrame([(k, n) for k, n in enumerate(lengths)], "doc_id long, length long")
+    placed = packing.pack(rows, group_pieces=300).collect()
+    sequences = collections.defaultdict(list)
+    for r in placed:
+        sequences[r.sequence_id].append((r.offset, r.length))
+    assert sorted(r.doc_id for r in placed) == list(range(2000))
+    assert len(sequences) <= -(-sum(lengths) // packing.CAPACITY) + 1
+    for inside in sequences.values():
+        ends = np.cumsum([n for _, n in sorted(inside)])
+        assert [o for o, _ in sorted(inside)] == [0, *ends[:-1]] and ends[-1] <= packing.CAPACITY
+
+
 def test_exchanges_empty_a_bin():
     """Best fit leaves four bins here; exchanging documents saves one."""
     lengths = np.array([6, 5, 4, 4, 3, 3, 3, 2])
