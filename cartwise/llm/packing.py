@@ -2,12 +2,12 @@
 
 Each document is its byte-pair ids and an end id. Only documents longer than a
 sequence are cut: full pieces from the end, what is left over first. Pieces are
-packed in groups of bounded size. In each group they fill bins as they come, and
+packed in groups of bounded size. In each group they fill bins, largest first, and
 a local search exchanges up to two documents of any underfull bin for up to two
 of another. Each exchange raises the sum of squared fills, so nearly empty bins
-run dry. Where no exchange helps any more, the emptiest bins and some full ones
-are mixed and searched again, until no packing could have fewer bins. What is
-left underfull in the groups is packed together in the end.
+run dry. The emptiest bins of all groups are packed together in the end. There,
+where no exchange helps any more, they are mixed with some full ones and searched
+again, until no packing could have fewer bins or many mixtures have saved none.
 
 A null or empty text is the end id alone. Repeated rows are packed as often as
 they occur.
@@ -37,7 +37,7 @@ CAPACITY = 2048
 END_ID = 0
 GROUP_PIECES = 32_768
 MIXED_BINS = 40  # underfull ones, and as many full ones
-FRUITLESS_MIXES = 200  # in a row, after which the search gives up
+FRUITLESS_MIXES = 100  # in a row, after which the search gives up
 CACHED_WORDS = 300_000
 LONGEST_CACHED = 48
 
@@ -240,11 +240,11 @@ def _search(lengths: np.ndarray, capacity: int) -> Counter[tuple[int, ...]]:
     return Counter(search.counts)
 
 
-def _fewest_bins(lengths: np.ndarray, capacity: int) -> Counter[tuple[int, ...]]:
-    """Search all bins, then mixtures of some again and again while fewer may be possible."""
+def _fewest_bins(lengths: np.ndarray, capacity: int, mixes: int) -> Counter[tuple[int, ...]]:
+    """Search all bins, then mixtures of some while fewer may be possible, until ``mixes`` in a row save none."""
     draw = np.random.default_rng(0)
-    bins, least, fruitless = _search(draw.permutation(lengths), capacity), _least_bins(lengths, capacity), 0
-    while bins.total() > least and fruitless < FRUITLESS_MIXES:
+    bins, least, fruitless = _search(np.sort(lengths)[::-1], capacity), _least_bins(lengths, capacity), 0
+    while bins.total() > least and fruitless < mixes:
         kinds = sorted((kind for kind in bins if sum(kind) < capacity), key=sum)
         mixed = [kind for kind in kinds for _ in range(min(bins[kind], MIXED_BINS))][:MIXED_BINS]
         full = [kind for kind, n in bins.items() if sum(kind) == capacity and len(kind) > 1 for _ in range(min(n, MIXED_BINS))]
@@ -256,13 +256,13 @@ def _fewest_bins(lengths: np.ndarray, capacity: int) -> Counter[tuple[int, ...]]
     return bins
 
 
-def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray]:
+def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY, mixes: int = FRUITLESS_MIXES) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each length and its offset there."""
     alike = defaultdict(list)
     for k, size in enumerate(lengths.tolist()):
         alike[size].append(k)
     number, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-    for at, kind in enumerate(_fewest_bins(lengths, capacity).elements()):
+    for at, kind in enumerate(_fewest_bins(lengths, capacity, mixes).elements()):
         inside = [alike[size].pop() for size in kind]
         number[inside] = at
         offset[inside] = np.cumsum(kind) - kind
@@ -294,9 +294,12 @@ def pack(rows: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PI
 
 
 def _pack_group(frame: pd.DataFrame, capacity: int, groups: int, turn: int) -> pd.DataFrame:
-    """Pack one group; of several, the emptiest sequences are marked to be packed again."""
+    """Pack one group; of several, the emptiest sequences are marked to be packed again.
+
+    Mixing is left to the last group, which holds what the others could not fill.
+    """
     lengths = frame["length"].to_numpy()
-    number, offset = pack_lengths(lengths, capacity)
+    number, offset = pack_lengths(lengths, capacity, FRUITLESS_MIXES if groups == 1 else 0)
     fill = np.bincount(number, lengths)
     emptiest = np.zeros(len(fill), bool)
     if groups > 1:
