@@ -64,7 +64,7 @@ class ByteTokenizer:
         self.words = _Words(self)
 
     def ids(self, text: str) -> bytes:
-        if _LONG_RUN.search(text):  # its time grows with the square of a run's length
+        if len(text) >= 2000 and _LONG_RUN.search(text):  # its time grows with the square of a run's length
             return np.array(self.any_length.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
