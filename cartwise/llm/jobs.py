@@ -71,11 +71,11 @@ def _tokenizer_file(name: str) -> bytes:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of each document and the text they decode to, as digests."""
-    model = _tokenizer_file("piece_bpe_32k.model")
-    encoded = read(spark, data_dir, "documents").select("doc_id", pieces.encoder(model)("text").alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                          F.sha2(pieces.decoder(model)("ids"), 256).alias("decoded_sha256"))
+    both = pieces.round_trip(_tokenizer_file("piece_bpe_32k.model"))
+    found = read(spark, data_dir, "documents").select("doc_id", both("text").alias("found"))
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(",", F.col("found.ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("found.decoded", 256).alias("decoded_sha256"))
 
 
 def document_word_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,3 +165,13 @@ def encoder(model: bytes) -> Callable[[str], Column]:
 def decoder(model: bytes) -> Callable[[str], Column]:
     """A function from the name of a column of id arrays to its texts."""
     return F.arrow_udf(lambda ids: piece_table(model).decode_batch(ids), "string")
+
+
+def round_trip(model: bytes) -> Callable[[str], Column]:
+    """A function from a text column's name to its ids and the text they decode to, encoding once."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = piece_table(model).encode_batch(texts)
+        return pa.StructArray.from_arrays([ids, piece_table(model).decode_batch(ids)], ["ids", "decoded"])
+
+    return F.arrow_udf(both, "struct<ids: array<int>, decoded: string>")
