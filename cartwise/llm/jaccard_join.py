@@ -224,5 +224,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents with one of each component, the one with the smallest doc_id."""
-    extra = near_duplicates(docs).where("component != id").select(F.col("id").alias("_dropped")).distinct()
-    return docs.join(extra, document_order() == F.col("_dropped"), "left_anti")
+    extra = near_duplicates(docs).where("component != id").select("id").distinct()
+    whole = docs.select(document_order().alias("id"), F.struct("*").alias("document"))
+    return whole.join(extra, "id", "left_anti").select("document.*")

@@ -5,7 +5,7 @@ scores the word by the byte trigrams it has learnt, and a Viterbi pass over the
 words, with a penalty for every change of language, labels the spans.
 
 A text that is null or has no letter is ``und`` with score 0 and has no spans.
-Learning ignores rows without a language.
+Learning ignores rows without a language; if none has one, every text is ``und``.
 """
 
 from __future__ import annotations
@@ -106,9 +106,9 @@ class Model:
         self.languages = languages
         grams, scripts = counts[:, :GRAMS] + 0.5, counts[:, GRAMS:]
         logs = np.log(grams / grams.sum(axis=1, keepdims=True))
-        self.grams = np.ascontiguousarray(logs - logs.max(axis=0), np.float32)
+        self.grams = np.ascontiguousarray(logs - logs.max(axis=0, initial=-np.inf), np.float32)
         share = scripts / np.maximum(scripts.sum(axis=1, keepdims=True), 1)  # of a language's own words, however few
-        self.barred = np.where((share < 0.001) & (share.max(axis=0) >= 0.001), -1e4, 0).astype(np.float32)
+        self.barred = np.where((share < 0.001) & (share.max(axis=0, initial=0) >= 0.001), -1e4, 0).astype(np.float32)
         self.barred[:, 0] = 0
 
     def word_scores(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +128,7 @@ class Model:
         share = np.zeros(len(texts))
         spans: list[tuple[np.ndarray, ...]] = []
         for first, data, docs, starts in _blocks(texts):
-            if not len(starts):
+            if not len(starts) or not self.languages:
                 continue
             scores, letters = self.word_scores(data, starts)
             words = np.searchsorted(starts, docs)
@@ -160,7 +160,7 @@ def _viterbi(scores: np.ndarray, words: np.ndarray) -> np.ndarray:
     starts, counts = words[:-1][order], counts[order]
     active = np.searchsorted(-counts, -np.arange(counts[0]), "left")  # documents longer than t
     value = np.zeros((len(order), scores.shape[1]), np.float32)
-    came = np.zeros(len(scores), np.uint8)  # the language a switch comes from
+    came = np.zeros(len(scores), np.min_scalar_type(scores.shape[1]))  # the language a switch comes from
     stayed = np.zeros(scores.shape, bool)
     for t in range(counts[0]):
         n = active[t]
@@ -184,7 +184,7 @@ def fit(docs: DataFrame) -> Model:
     known = docs.where("lang is not null and text is not null").select("text", "lang")
     languages = sorted(r[0] for r in known.select("lang").distinct().collect())  # as many as there are languages
     if not languages:
-        raise ValueError("no document has a language to learn from")
+        return Model([], np.zeros((0, GRAMS + SCRIPT_COUNT)))
     columns = [f"n{k}" for k in range(len(languages))]
     parts = known.mapInArrow(_counter(languages), "cell int, " + ", ".join(f"{c} long" for c in columns))
     counts = np.zeros((len(languages), GRAMS + SCRIPT_COUNT))

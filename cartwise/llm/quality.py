@@ -8,7 +8,7 @@ vectors. A two-layer network turns that into a probability, calibrated by a
 temperature fitted on rows it did not learn from.
 
 Null and empty texts are scored as a document without words. Rows with a null
-label or an unknown doc_id teach nothing.
+label or an unknown doc_id teach nothing. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -152,6 +152,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Callab
     features = F.arrow_udf(lambda texts: pa.array(list(pooled(texts, vectors)), pa.list_(pa.float32())), "array<float>")
     known = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # at most `rows` pairs of numbers
              .select(features("text").alias("x"), "label").toPandas())
+    if known.empty and docs.isEmpty():
+        return lambda text: F.lit(0.5)  # there is nothing to learn from, nor to score
     if known["label"].nunique() < 2:
         raise ValueError("the labelled documents need both good and bad ones")
     network = Network(np.stack(known["x"]), known["label"].to_numpy(float))

@@ -13,7 +13,7 @@ in a smaller doc_id, or before in the same document.
 
 A null text has no words. Rows with the same doc_id count as one document, so
 passages they share stay; rows without a doc_id come last, ordered by a hash of
-their text. Extra columns are not read.
+their text. Extra columns are not read. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -163,8 +163,8 @@ def document_order(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(text).bitwiseAND(F.lit(high - 1)) + F.lit(high))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """The documents' columns with ``repeats``: n_words, n_removed and kept, the words left joined by one space."""
+def _found(docs: DataFrame) -> DataFrame:
+    """Each document as ``text``, ``rest`` (its other columns) and ``repeats``."""
     rest = [c for c in docs.columns if c != "text"]
     texts = docs.select(document_order().alias("id"), "text", F.struct(*rest).alias("rest"))
     picked = texts.select("id", "text").mapInArrow(_picked, "symbol long, id long, places int")
@@ -178,12 +178,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     firsts = (windows.groupBy("window").agg(F.min("id").alias("id"))
               .groupBy("id").agg(F.collect_list("window").alias("firsts")))
     strip = F.arrow_udf(_strip, "struct<n_words:long,n_removed:long,kept:string>")
-    return (marked.join(firsts, "id", "left")
-            .select("rest.*", "text", strip("text", "shared", "firsts").alias("repeats")))
+    return marked.join(firsts, "id", "left").select("rest", "text", strip("text", "shared", "firsts").alias("repeats"))
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """The documents' columns with ``repeats``: n_words, n_removed and kept, the words left joined by one space.
+
+    A column that is called ``repeats`` already is replaced.
+    """
+    return _found(docs.drop("repeats")).select("rest.*", "text", "repeats")
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """The documents without their repeated passages; texts that have none stay as they are."""
-    found = remove_repeats(docs)
     left = F.when(F.col("repeats.n_removed") > 0, F.col("repeats.kept")).otherwise(F.col("text"))
-    return found.withColumn("text", left).select(docs.columns)
+    return _found(docs).select(*[(left if c == "text" else F.col("rest")[c]).alias(c) for c in docs.columns])
