@@ -7,6 +7,8 @@ written as two quotes and a null as nothing, so each reads back as itself.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -17,9 +19,9 @@ EMPTY_MARK = "\x00"  # what a quoted empty text reads as, so that it isn't taken
 MISSING_FIELDS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "N/A", "NA",
                   "NULL", "NaN", "n/a", "nan", "null")
 
-# The columns of a raw purchase log by position; its header leaves the first one blank and calls the fourth "transaction".
-RAW_LOG = "transaction_id string, customer_id string, product_id string, purchase_count string, " \
-          "prod_name string, prod_cat string, prod_attr string"
+# The header of each column of a raw purchase log; the line's number has none.
+RAW_LOG = {"transaction_id": "", "customer_id": "customer_id", "product_id": "product_id", "purchase_count": "transaction",
+           "prod_name": "prod_name", "prod_cat": "prod_cat", "prod_attr": "prod_attr"}
 
 CSV_OPTIONS = {
     "header": "true",
@@ -48,15 +50,23 @@ def purchase_log_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw purchase lines from CSV files, in the columns and types of the purchase log table.
 
     Such files hold no time of purchase, so ``purchased_at`` is null. Numbers
-    may be written as decimals (``101.0``); a field that is no number is null.
+    may be written as decimals (``101.0``), and ids lose what follows the point;
+    a field that is no number is null. Columns are found by their headers, in any
+    order; all files of the folder must have them in the same one.
     A file with line breaks inside texts is read by one task, so a long log
     should come as many files.
     """
-    text = csv_scan(spark, path, RAW_LOG)
+    headers = ["" if re.fullmatch(rf"_c\d+|{EMPTY_MARK}", name) else name.strip().lower()
+               for name in spark.read.options(**CSV_OPTIONS, emptyValue=EMPTY_MARK).csv(path).columns]
+    absent = [header or "(blank)" for header in RAW_LOG.values() if header not in headers]
+    if absent:
+        raise ValueError(f"no column {', '.join(absent)} in {path}")
+    lines = csv_scan(spark, path, ", ".join(f"_{k} string" for k in range(len(headers))))
+    text = lines.select(*[F.col(f"_{headers.index(header)}").alias(name) for name, header in RAW_LOG.items()])
     present = text.select(*[F.when(~F.col(c).isin("", *MISSING_FIELDS), F.col(c)).alias(c) for c in text.columns])
 
     def whole(name: str):
-        return F.col(name).try_cast("decimal(38,0)").try_cast("long").alias(name)
+        return F.col(name).try_cast("decimal(38,9)").try_cast("long").alias(name)
 
     def number(name: str):
         return F.col(name).try_cast("double").alias(name)

@@ -53,3 +53,18 @@ def test_interactions_and_popularity(data):
     assert len(strength) == 10 and strength[1, 101] == 3.0
     order = data.popularity.orderBy("purchase_count", ascending=False).first()
     assert (order.product_id, order.purchase_count) == (103, 5.0)
+
+
+def test_columns_are_found_by_their_headers(spark, tmp_path):
+    """Made-up lines with the columns in another order and one more."""
+    (tmp_path / "lines.csv").write_text("prod_name,note,product_id,customer_id,,transaction,prod_attr,prod_cat\n"
+                                        "Red TV,x,105.7,3.0,8,2,HD,TV\n")
+    line = purchase_log_csv(spark, str(tmp_path)).first()
+    assert (line.transaction_id, line.customer_id, line.product_id, line.purchase_count) == (8, 3.0, 105, 2.0)
+    assert (line.prod_name, line.prod_cat, line.prod_attr) == ("Red TV", "TV", "HD")
+
+
+def test_a_log_without_a_needed_column_is_refused(spark, tmp_path):
+    (tmp_path / "lines.csv").write_text(",customer_id,transaction,prod_name,prod_cat,prod_attr\n1,1,1,a,b,c\n")
+    with pytest.raises(ValueError, match="product_id"):
+        purchase_log_csv(spark, str(tmp_path))
