@@ -1,7 +1,7 @@
 """Approximate answers that trade a stated error for one cheap pass.
 
-Counts over the whole log use HyperLogLog++ sketches
-(``approx_count_distinct``), which merge map-side and have a fixed size.
+Counts over the whole log use HyperLogLog sketches, one a day, which merge and
+have a fixed size.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-FUNNEL_RSD = 0.005
+MEASURES = ("buyers", "products", "pairs")
+SKETCH_BITS = 17  # 2**17 registers: a standard error of 0.3 %, in 64 KB a sketch
 
 
 def approx_products_per_customer(clean: DataFrame) -> DataFrame:
@@ -22,14 +23,23 @@ def approx_products_per_customer(clean: DataFrame) -> DataFrame:
     return pairs.groupBy("customer_id").agg(F.count("product_id").cast("double").alias("n_products_est"))
 
 
-def approx_funnel_counts(clean: DataFrame, rsd: float = FUNNEL_RSD) -> DataFrame:
-    """(measure, estimate) for distinct buyers, products and customer-product pairs."""
-    row = clean.agg(F.approx_count_distinct("customer_id", rsd).alias("buyers"),
-                    F.approx_count_distinct("product_id", rsd).alias("products"),
-                    F.approx_count_distinct(F.xxhash64("customer_id", "product_id"), rsd).alias("pairs"))
+def daily_sketches(lines: DataFrame) -> DataFrame:
+    """(day, buyers, products, pairs): sketches of each day's distinct values.
+
+    Copies of a line change no sketch, so raw lines will do. Sketches of new days can be added
+    to those kept from before, and any choice of days merged.
+    """
+    pair = F.xxhash64("customer_id", "product_id")
+    return lines.groupBy(F.to_date("purchased_at").alias("day")).agg(
+        *[F.hll_sketch_agg(value, F.lit(SKETCH_BITS)).alias(name)
+          for name, value in zip(MEASURES, (F.col("customer_id"), F.col("product_id"), pair))])
+
+
+def approx_funnel_counts(sketches: DataFrame) -> DataFrame:
+    """(measure, estimate) for distinct buyers, products and customer-product pairs over all days given."""
+    row = sketches.agg(*[F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(m)), F.lit(0)).alias(m) for m in MEASURES])
     return row.select(F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("estimate"))
-        for m in ("buyers", "products", "pairs")])).alias("m")).select("m.*")
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("estimate")) for m in MEASURES])).alias("m")).select("m.*")
 
 
 def top_popular(interactions: DataFrame, n: int = 100) -> DataFrame:

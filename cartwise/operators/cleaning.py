@@ -48,12 +48,16 @@ def fill_missing_attr(df: DataFrame, value: str = MISSING_ATTR) -> DataFrame:
     return df.withColumn("prod_attr", filled)
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Clean lines: valid keys, one row per transaction id, attribute filled."""
+def with_valid_keys(raw: DataFrame) -> DataFrame:
+    """Raw lines, copies included, that name a real customer and product."""
     c = F.col("customer_id")
     valid = (~_customer_missing(c)) & (~_customer_infinite(c)) & F.col("product_id").isNotNull()
-    kept = distinct_lines(raw.filter(valid))
-    kept = kept.withColumn("customer_id", c.cast("long"))
+    return raw.filter(valid).withColumn("customer_id", c.cast("long"))
+
+
+def clean_transactions(raw: DataFrame) -> DataFrame:
+    """Clean lines: valid keys, one row per transaction id, attribute filled."""
+    kept = distinct_lines(with_valid_keys(raw))
     return fill_missing_attr(kept).select(*CLEAN_COLUMNS)
 
 

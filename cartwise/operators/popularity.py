@@ -1,10 +1,9 @@
 """The popularity model: products ranked by total interaction strength.
 
-Popularity ignores who asks, so answering a request only needs the top of
-the ranking. Each request (or customer) expands the ranks it can possibly
-need -- its top-n plus the length of its ignore list -- and joins them to the
-ranking on the rank number. The work per request is bounded by what it asks
-for, and no request is paired with the whole catalog.
+Popularity ignores who asks, so an answer is the ranking without the excluded
+products. The places of a request's excluded products, in order, leave gaps, and
+only the places in them that answer the request are listed: topn for each one,
+however many products it excludes.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from .indexing import with_dense_index
 
 MODEL_NAME = "Popularity"
+RANKING_HEAD = 10_000  # products of the ranking that every task may hold
 
 
 def product_popularity(interactions: DataFrame) -> DataFrame:
@@ -24,60 +24,50 @@ def product_popularity(interactions: DataFrame) -> DataFrame:
     return ranked.select("product_id", "purchase_count", F.col("rank").cast("int").alias("rank"))
 
 
-def _expand_ranks(df: DataFrame, needed, n_products: int) -> DataFrame:
-    upper = F.least(needed.cast("long"), F.lit(n_products).cast("long"))
-    ranks = F.when(upper >= 1, F.sequence(F.lit(1).cast("long"), upper)).otherwise(
-        F.array().cast("array<long>"))
-    return df.withColumn("_rank", F.explode(ranks))
+def top_popular_excluding(requests: DataFrame, popularity: DataFrame, excluded: DataFrame, key: str,
+                          head: int = RANKING_HEAD) -> DataFrame:
+    """The best ``topn`` products of each request outside its excluded ones: (key, rank, product_id, score).
 
-
-def top_popular_excluding(requests: DataFrame, popularity: DataFrame, key: str, topn, exclude: DataFrame | None,
-                          ignore_col: str | None = None) -> DataFrame:
-    """Top-n popular products per request row, skipping excluded products.
-
-    ``requests`` has one row per ``key``; ``topn`` is a column or int;
-    excluded products come from an array column ``ignore_col`` and/or an
-    ``exclude`` table of (key, product_id) pairs with per-key counts in
-    ``_n_excluded``. Returns (key, rank, product_id, score).
+    ``requests`` has one row per ``key`` with its ``topn``; ``excluded`` has distinct
+    (key, product_id) pairs. Where fewer products are left than asked for, the list is shorter.
     """
     n_products = popularity.agg(F.max("rank")).first()[0] or 0
-    topn_col = topn if not isinstance(topn, int) else F.lit(topn)
-    extra = F.lit(0)
-    if ignore_col is not None:
-        extra = extra + F.coalesce(F.size(ignore_col), F.lit(0))
-    if exclude is not None:
-        extra = extra + F.coalesce(F.col("_n_excluded"), F.lit(0))
-    wanted = requests.withColumn("_topn", topn_col).filter(F.col("_topn") > 0)
-    expanded = _expand_ranks(wanted, F.col("_topn") + extra, n_products)
-    pop = popularity.select(F.col("rank").cast("long").alias("_rank"), "product_id",
-                            F.col("purchase_count").alias("score"))
-    cands = expanded.join(pop, "_rank")
-    if ignore_col is not None:
-        cands = cands.filter(~F.coalesce(F.array_contains(ignore_col, F.col("product_id")), F.lit(False)))
-    if exclude is not None:
-        cands = cands.join(exclude.select(key, "product_id"), [key, "product_id"], "left_anti")
-    w = Window.partitionBy(key).orderBy(F.col("_rank").asc())
-    ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("_topn"))
-    return ranked.drop("_rank", "_topn")
+    place = F.col("rank").cast("long").alias("_place")
+    taken = (excluded.select(key, "product_id").join(popularity.select("product_id", place), "product_id")
+             .select(key, "_place", F.lit(None).cast("long").alias("_topn")))
+    end = requests.filter(F.col("topn") > 0).select(key, F.lit(n_products + 1).cast("long").alias("_place"),
+                                                    F.col("topn").cast("long").alias("_topn"))
+    of_key = Window.partitionBy(key)
+    in_order = of_key.orderBy("_place")
+    gaps = taken.unionByName(end).select(
+        key, "_place", F.max("_topn").over(of_key).alias("_topn"),
+        F.lag("_place", 1, 0).over(in_order).alias("_before"), (F.row_number().over(in_order) - 1).alias("_skipped"))
+    # With s taken places before a gap, place p in it is answer p - s.
+    last = F.least(F.col("_place") - 1, F.col("_topn") + F.col("_skipped"))
+    free = (gaps.filter(F.col("_topn").isNotNull() & (last > F.col("_before")))
+            .select(key, "_skipped", F.explode(F.sequence(F.col("_before") + 1, last)).alias("_place"))
+            .select(key, "_place", (F.col("_place") - F.col("_skipped")).cast("int").alias("rank")))
+    ranking = popularity.select(place, "product_id", F.col("purchase_count").alias("score"))
+    # Nearly all answers lie in the head of the ranking, whose size is fixed; the rest have no common place.
+    top = free.filter(F.col("_place") <= head).join(F.broadcast(ranking.filter(F.col("_place") <= head)), "_place")
+    rest = free.filter(F.col("_place") > head).join(ranking.filter(F.col("_place") > head), "_place")
+    return top.unionByName(rest).select(key, "rank", "product_id", "score")
 
 
 def popular_unbought(eligible: DataFrame, interactions: DataFrame, popularity: DataFrame, catalog: DataFrame,
                      topn: int = 10) -> DataFrame:
     """The ``topn`` most popular products each eligible customer has not bought, with details."""
-    bought = interactions.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n_excluded"))
-    customers = eligible.select("customer_id").join(bought, "customer_id", "left")
-    recs = top_popular_excluding(customers, popularity, "customer_id", topn,
-                                 interactions.select("customer_id", "product_id"))
+    customers = eligible.select("customer_id", F.lit(topn).alias("topn"))
+    recs = top_popular_excluding(customers, popularity, interactions, "customer_id")
     details = catalog.select("product_id", "prod_name", "prod_cat", "prod_attr")
     return (recs.join(details, "product_id", "left")
-            .select("customer_id", F.col("rank").cast("int").alias("rank"), "product_id",
-                    F.col("score").alias("purchase_count"), "prod_name", "prod_cat", "prod_attr"))
+            .select("customer_id", "rank", "product_id", F.col("score").alias("purchase_count"),
+                    "prod_name", "prod_cat", "prod_attr"))
 
 
 def recommend_popular(requests: DataFrame, popularity: DataFrame) -> DataFrame:
     """Answer valid popularity requests: top-n popular products outside each ignore list."""
-    wanted = requests.select("request_id", "customer_id", "topn", "ignore_products")
-    recs = top_popular_excluding(wanted, popularity, "request_id", F.col("topn"), None,
-                                 ignore_col="ignore_products")
-    return recs.select("request_id", "customer_id", F.col("rank").cast("int").alias("rank"), "product_id",
-                       "score")
+    ignored = requests.select("request_id", F.explode("ignore_products").alias("product_id")).distinct()
+    recs = top_popular_excluding(requests, popularity, ignored, "request_id")
+    return (recs.join(requests.select("request_id", "customer_id"), "request_id")
+            .select("request_id", "customer_id", "rank", "product_id", "score"))

@@ -552,7 +552,9 @@ def approx_popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_funnel_counts(PurchaseData(spark, data_dir).clean)
+    """Estimated buyers, products and pairs, from sketches of each day that are kept as a table."""
+    d = PurchaseData(spark, data_dir, "approx_funnel_counts")
+    return approx.approx_funnel_counts(d.work.write(approx.daily_sketches(cleaning.with_valid_keys(d.raw)), "daily_sketches"))
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
