@@ -4,7 +4,9 @@ Documents of poor quality go; of equal texts, and of near-duplicates, one stays;
 passages that occur earlier are cut out; what is left is packed into sequences.
 
 Each stage takes (spark, docs, data_dir) and returns what it keeps, with the
-columns of docs; the last one returns the placed pieces.
+columns of docs; the last one returns the placed pieces. Null and empty texts
+are documents without words. Further columns are carried along, whatever their
+names. An empty table gives no pieces.
 """
 
 from __future__ import annotations
