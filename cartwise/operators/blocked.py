@@ -1,117 +1,251 @@
 """Exact top-k scoring of every left row against every right row, in blocks.
 
-Recommenders that rank the whole catalog for each customer need all
-customer x product scores, but never as rows: that table is the product of
-the two sizes. Instead each task holds one batch of left rows (customers or
-requests) and reads the right rows (products) as a stream in key order. NumPy
-multiplies one piece of the stream at a time with the batch and merges the
-result into the best k so far, so a task returns at most k rows for each left
-row, and its memory depends on the batch and piece sizes, not on the data.
-Where there are fewer batches than cores, the right rows are also dealt to
-slices, whose winners a final window merges.
+Recommenders that rank the whole catalog for each customer need the best of
+all customer x product scores, but never all of them. The right rows (products)
+are written to shared storage once, in blocks of rows that are alike in length
+and in their heaviest positions. Each task holds one batch of left rows
+(customers or requests), starts with the blocks that promise most, and reads a
+block only if it can still change a list: a left row skips every block whose
+best possible score is below its k-th score so far. So no product is shuffled to
+a batch, and results are the same as without skipping.
 
 Vectors are sparse: an array of int positions and an array of double values
 over a space of ``dim`` positions. Ranking: score rounded to nine decimals,
 descending, then right key ascending.
+
+A task's memory holds its batch, the pairs barred for it and one block, and for
+each block the range of values at each position that occurs in it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import Workspace, arrow_store
+
+BLOCK_ROWS = 4096
 BATCH_CELLS = 8_000_000  # left rows in a task, times their width
-PIECE_CELLS = 4_000_000  # scores or vector cells computed at once
-LARGEST_BATCH = 2048
+SCORE_CELLS = 4_000_000  # scores computed at once
+OUTPUT_ROWS = 500_000
+LARGEST_BATCH = 16_384
 SMALLEST_BATCH = 256
-SMALLEST_SLICE = 4096
+ROUNDING = 2e-9  # scores closer than this may be equal after rounding
+NO_KEY = np.iinfo(np.int64).max
 
 
-def _dense(positions: pd.Series, values: pd.Series, dim: int) -> np.ndarray:
-    out = np.zeros((len(positions), dim))
-    if len(positions):
-        rows = np.repeat(np.arange(len(positions)), positions.map(len))
-        out[rows, np.concatenate(positions.to_numpy()).astype(np.int64)] = np.concatenate(values.to_numpy())
-    return out
+def _lists(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row number and value of every element of a list column."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(column)), lengths), column.flatten().to_numpy(zero_copy_only=False)
 
 
-def keep_best(scores: np.ndarray, keys: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The best k columns of each row, left in their order.
+class Box(NamedTuple):
+    """What bounds the scores of a block: its longest vector and the range of values at each position."""
 
-    Columns are in ascending key order, so of equal scores the first ones stay.
-    """
+    block: int
+    length: float
+    positions: np.ndarray
+    high: np.ndarray
+    low: np.ndarray
+
+
+class Block(NamedTuple):
+    """Right rows as a dense matrix over the positions that occur in them."""
+
+    keys: np.ndarray
+    positions: np.ndarray
+    matrix: np.ndarray
+
+
+BLOCK_SCHEMA = ("block int, length double, positions array<int>, high array<double>, low array<double>, keys array<long>, "
+                "row array<int>, place array<int>, value array<double>")
+
+
+def pack(rows: pa.Table) -> pa.RecordBatch:
+    """Right rows of one block as a single row of :data:`BLOCK_SCHEMA`."""
+    row, at = _lists(rows["_idx"])
+    value = _lists(rows["_val"])[1]
+    positions, place = np.unique(at, return_inverse=True)
+    high, low = np.zeros(len(positions)), np.zeros(len(positions))
+    np.maximum.at(high, place, value)
+    np.minimum.at(low, place, value)
+    length = math.sqrt(np.bincount(row, value * value, 1).max())
+    parts = [(rows["_block"][0].as_py(), pa.int32()), (length, pa.float64()), (positions, pa.list_(pa.int32())), (high, pa.list_(pa.float64())),
+             (low, pa.list_(pa.float64())), (rows["_rk"].to_numpy(), pa.list_(pa.int64())), (row, pa.list_(pa.int32())),
+             (place, pa.list_(pa.int32())), (value, pa.list_(pa.float64()))]
+    names = [column.split()[0] for column in BLOCK_SCHEMA.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([part], kind) for part, kind in parts], names=names)
+
+
+def unpack(block: pa.Table) -> Block:
+    keys, positions, row, place, value = (_lists(block[name])[1] for name in ("keys", "positions", "row", "place", "value"))
+    matrix = np.zeros((len(positions), len(keys)))
+    matrix[place, row] = value
+    return Block(keys, positions, matrix)
+
+
+def boxes(blocks: pa.Table) -> list[Box]:
+    lists = [blocks[name] for name in ("positions", "high", "low")]
+    return [Box(block, length, *(column[k].values.to_numpy() for column in lists))
+            for k, (block, length) in enumerate(zip(blocks["block"].to_pylist(), blocks["length"].to_pylist()))]
+
+
+def keep_best(scores: np.ndarray, keys: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best k entries of each row, in any order; of equal scores the smallest keys stay."""
     if scores.shape[1] <= k:
         return scores, keys
     rounded = np.round(scores, 9)
     cut = np.partition(rounded, -k, axis=1)[:, -k][:, None]
-    above, tied = rounded > cut, rounded == cut
-    keep = above | (tied & (np.cumsum(tied, axis=1) <= k - above.sum(axis=1, keepdims=True)))
+    keep, tied = rounded > cut, rounded == cut
+    wanted = k - keep.sum(axis=1)
+    many = np.flatnonzero(tied.sum(axis=1) > wanted)
+    if len(many):
+        ids = np.where(tied[many], keys[many], NO_KEY)
+        last = np.sort(ids, axis=1)[np.arange(len(many)), wanted[many] - 1]
+        first = tied[many] & (ids <= last[:, None])
+        tied[many] = first & (np.cumsum(first, axis=1) <= wanted[many][:, None])  # empty places share a key
+    keep |= tied
     return scores[keep].reshape(-1, k), keys[keep].reshape(-1, k)
 
 
-class _Batch:
+class Batch:
     """Left rows of one task with their best right rows so far."""
 
-    def __init__(self, left: pd.DataFrame, dim: int):
-        left = left.sort_values("_lk")
-        self.keys = left["_lk"].to_numpy(dtype=np.int64)
-        self.k = left["_k"].to_numpy(dtype=np.int64)
-        self.vectors = _dense(left["_idx"], left["_val"], dim)
-        self.scores = np.empty((len(left), 0))
-        self.found = np.empty((len(left), 0), dtype=np.int64)
-
-    def add(self, right: pd.DataFrame, barred: pd.DataFrame) -> None:
-        """Score right rows, given in key order, apart from the barred pairs."""
-        dim = self.vectors.shape[1]
-        step = max(1, PIECE_CELLS // max(dim, len(self.keys)))
-        for start in range(0, len(right), step):
-            piece = right.iloc[start:start + step]
-            keys = piece["_rk"].to_numpy(dtype=np.int64)
-            scores = self.vectors @ _dense(piece["_idx"], piece["_val"], dim).T
-            here = barred[barred["_rk"].isin(keys) & barred["_lk"].isin(self.keys)]
-            scores[np.searchsorted(self.keys, here["_lk"]), np.searchsorted(keys, here["_rk"])] = -np.inf
-            self.scores, self.found = keep_best(
-                np.hstack([self.scores, scores]),
-                np.hstack([self.found, np.broadcast_to(keys, scores.shape)]), int(self.k.max()))
-
-    def ranked(self) -> pd.DataFrame:
-        order = np.argsort(-np.round(self.scores, 9), axis=1, kind="stable")
-        scores = np.take_along_axis(self.scores, order, axis=1)
-        found = np.take_along_axis(self.found, order, axis=1)
-        row, rank = np.nonzero(np.isfinite(scores) & (np.arange(scores.shape[1]) < self.k[:, None]))
-        return pd.DataFrame({"_lk": self.keys[row], "_rk": found[row, rank], "score": scores[row, rank],
-                             "_k": self.k[row], "rank": rank + 1})
-
-
-def _score_partition(dim: int):
-    """Scorer of a partition that holds left rows, then barred pairs and right rows by right key."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        left, batch, barred = [], None, None
-        for frame in frames:
-            is_left, is_right = frame["_rk"].isna(), frame["_lk"].isna()
-            left.append(frame[is_left])
-            pairs = frame.loc[~is_left & ~is_right, ["_lk", "_rk"]].astype("int64")
-            barred = pairs if barred is None else pd.concat([barred, pairs])
-            right = frame[is_right]
-            if right.empty:
-                continue
-            if batch is None:
-                batch = _Batch(pd.concat(left), dim)
-            if len(batch.keys):
-                batch.add(right, barred)
-            barred = barred[barred["_rk"] > right["_rk"].iloc[-1]]
-        if batch is not None and len(batch.keys):
-            yield batch.ranked()
+    def __init__(self, left: pa.Table, barred: pa.Table, dim: int):
+        left = left.sort_by("_lk")
+        self.keys = left["_lk"].to_numpy()
+        self.k = left["_k"].to_numpy()
+        row, at = _lists(left["_idx"])
+        self.vectors = np.zeros((len(self.keys), dim))
+        self.vectors[row, at] = _lists(left["_val"])[1]
+        widest = int(self.k.max())
+        self.scores = np.full((len(self.keys), widest), -np.inf)
+        self.found = np.full((len(self.keys), widest), NO_KEY)
+        self.floor = np.full(len(self.keys), -np.inf)  # lower scores can't enter a row's list
+        barred = barred.sort_by("_rk")
+        at = np.searchsorted(self.keys, barred["_lk"].to_numpy())
+        known = np.append(self.keys, NO_KEY)[at] == barred["_lk"].to_numpy()
+        self.barred_row, self.barred_key = at[known], barred["_rk"].to_numpy()[known]
+
+    def bounds(self, box: Box) -> np.ndarray:
+        """A score that no right row of the block exceeds, for each left row."""
+        part = self.vectors[:, box.positions]
+        by_range = np.maximum(part, 0) @ box.high + np.minimum(part, 0) @ box.low
+        by_length = np.sqrt(np.einsum("ij,ij->i", part, part)) * box.length
+        return np.minimum(by_range, by_length)
+
+    def search(self, boxes: list[Box], read: Callable[[int], Block]) -> None:
+        """Score the blocks, most promising first, each for the left rows whose lists it can change."""
+        promise = [self.bounds(box).mean() for box in boxes]
+        for at in np.argsort(promise)[::-1]:
+            bound = self.bounds(boxes[at])
+            open_rows = np.flatnonzero(bound + 1e-12 * np.abs(bound) >= self.floor)
+            if len(open_rows):
+                self._score(open_rows, read(boxes[at].block))
+
+    def _score(self, rows: np.ndarray, block: Block) -> None:
+        start, end = (np.searchsorted(self.barred_key, block.keys, side) for side in ("left", "right"))
+        column = np.repeat(np.arange(len(block.keys)), end - start)
+        barred = self.barred_row[np.arange(len(column)) + np.repeat(start - np.cumsum(end - start) + end - start, end - start)]
+        step = max(1, SCORE_CELLS // max(len(block.keys), self.scores.shape[1]))
+        for first in range(0, len(rows), step):
+            part = rows[first:first + step]
+            scores = self.vectors[np.ix_(part, block.positions)] @ block.matrix
+            place = np.full(len(self.keys), -1)
+            place[part] = np.arange(len(part))
+            here = place[barred] >= 0
+            scores[place[barred[here]], column[here]] = -np.inf
+            self._merge(part, scores, block.keys)
+
+    def _merge(self, rows: np.ndarray, scores: np.ndarray, keys: np.ndarray) -> None:
+        new = scores >= self.floor[rows][:, None]
+        count = new.sum(axis=1)
+        if 4 * count.max() < len(keys):  # few can enter: move them together
+            row, column = np.nonzero(new)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            entering = np.full((len(rows), count.max()), -np.inf)
+            names = np.full(entering.shape, NO_KEY)
+            entering[row, place], names[row, place] = scores[row, column], keys[column]
+        else:
+            entering, names = scores, np.broadcast_to(keys, scores.shape)
+        best, found = keep_best(np.hstack([self.scores[rows], entering]), np.hstack([self.found[rows], names]),
+                                self.scores.shape[1])
+        self.scores[rows], self.found[rows] = best, found
+        lowest = best.min(axis=1)
+        self.floor[rows] = lowest - ROUNDING - 1e-12 * np.abs(np.where(np.isfinite(lowest), lowest, 0))
+
+    def ranked(self) -> Iterator[pa.RecordBatch]:
+        step = max(1, OUTPUT_ROWS // self.scores.shape[1])
+        for first in range(0, len(self.keys), step):
+            part = slice(first, first + step)
+            order = np.lexsort((self.found[part], -np.round(self.scores[part], 9)))
+            scores, found = (np.take_along_axis(x[part], order, axis=1) for x in (self.scores, self.found))
+            row, rank = np.nonzero(np.isfinite(scores) & (np.arange(scores.shape[1]) < self.k[part][:, None]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(self.keys[part][row]), pa.array(found[row, rank]), pa.array(scores[row, rank]),
+                 pa.array(self.k[part][row].astype(np.int32)), pa.array((rank + 1).astype(np.int32))],
+                names=["_lk", "_rk", "score", "_k", "rank"])
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    frames = [batch for batch in batches if len(batch)]
+    if frames:
+        yield pack(pa.Table.from_batches(frames))
+
+
+def _searcher(blocks: str, bounds: str, dim: int, slices: int):
+    """Search of one partition: the left rows of a batch and the pairs barred for them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frames = list(batches)
+        if not frames:
+            return
+        rows = pa.Table.from_batches(frames)
+        is_left = pc.is_null(rows["_rk"])
+        left = rows.filter(is_left)
+        if not len(left):
+            return
+        own = left["_slice"][0].as_py()
+        store, path = arrow_store(bounds)
+        known = [box for box in boxes(pq.read_table(path, filesystem=store)) if box.block % slices == own]
+        store, path = arrow_store(blocks)
+
+        def read(block: int) -> Block:
+            return unpack(pq.read_table(f"{path}/block={block}", filesystem=store, partitioning=None,
+                                        columns=["keys", "positions", "row", "place", "value"]))
+
+        batch = Batch(left, rows.filter(pc.invert(is_left)), dim)
+        batch.search(known, read)
+        yield from batch.ranked()
     return run
 
 
+def _store(right: DataFrame, space: Workspace, block_rows: int) -> int:
+    """Write the right rows in blocks, and what bounds the scores of each block; returns the number of rows."""
+    n = right.count()
+    if n:
+        length = F.sqrt(F.aggregate("_val", F.lit(0.0), lambda total, x: total + x * x))
+        by_weight = F.sort_array(F.arrays_zip(F.transform("_val", F.abs).alias("weight"), F.col("_idx").alias("at")), asc=False)
+        heaviest = F.transform(F.slice(by_weight, 1, 3), lambda cell: cell["at"])
+        ranged = (right.select("_rk", "_idx", "_val", F.round(length, 6).alias("_length"), heaviest.alias("_near"))
+                  .repartitionByRange(math.ceil(n / block_rows), F.col("_length").desc(), "_near", "_rk"))
+        packed = ranged.select("_rk", "_idx", "_val", F.spark_partition_id().alias("_block")).mapInArrow(_packed, BLOCK_SCHEMA)
+        blocks = space.write(packed, "blocks", partition_by=["block"])
+        space.write(blocks.select("block", "length", "positions", "high", "low"), "bounds")
+    return n
+
+
 def blocked_top_k(left: DataFrame, right: DataFrame, dim: int, k: int | None = None,
-                  exclude: DataFrame | None = None) -> DataFrame:
+                  exclude: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Best k right rows per left row by dot product.
 
     left: (_lk long, _idx array<int>, _val array<double>), one row a key, and
@@ -122,34 +256,27 @@ def blocked_top_k(left: DataFrame, right: DataFrame, dim: int, k: int | None = N
     if k is not None:
         left = left.withColumn("_k", F.lit(k))
     left = left.filter(F.col("_k") > 0)
+    space = Workspace(left.sparkSession, "top-k")
+    n_right = _store(right, space, block_rows)
     n_left, widest = left.agg(F.count(F.lit(1)), F.coalesce(F.max("_k"), F.lit(1))).first()
-    n_right = right.count()
+    if not n_left or not n_right:
+        return left.sparkSession.createDataFrame([], "_lk long, _rk long, score double, rank int")
+    widest = min(widest, n_right)
     cores = left.sparkSession.sparkContext.defaultParallelism
-    largest = max(1, min(LARGEST_BATCH, BATCH_CELLS // max(dim, min(widest, n_right), 1)))
+    largest = max(1, min(LARGEST_BATCH, BATCH_CELLS // max(dim, widest)))
     batches = max(1, math.ceil(n_left / largest), min(cores, n_left // SMALLEST_BATCH))
-    slices = max(1, min(math.ceil(cores / batches), n_right // SMALLEST_SLICE))
-
-    def dealt(key: str, parts: int):
-        return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
-
-    def every(parts: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    # Where there are fewer batches than cores, the blocks are dealt to slices, whose winners are merged.
+    slices = max(1, min(math.ceil(cores / batches), math.ceil(n_right / block_rows)))
 
-    no_key, no_k = F.lit(None).cast("long"), F.lit(None).cast("int")
-    rows = left.select("_lk", no_key.alias("_rk"), "_idx", "_val", F.col("_k").cast("int").alias("_k"),
-                       dealt("_lk", batches).alias("_batch"), every(slices).alias("_slice"))
-    rows = rows.unionByName(right.select(
-        no_key.alias("_lk"), "_rk", "_idx", "_val", no_k.alias("_k"),
-        every(batches).alias("_batch"), dealt("_rk", slices).alias("_slice")))
+    batch = F.pmod(F.xxhash64("_lk"), F.lit(batches)).cast("int").alias("_batch")
+    every = F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("_slice")
+    rows = left.select("_lk", F.lit(None).cast("long").alias("_rk"), "_idx", "_val",
+                       F.least("_k", F.lit(widest)).cast("int").alias("_k"), batch, every)
     if exclude is not None:
-        rows = rows.unionByName(exclude.dropna(subset=["_lk", "_rk"]).select(
-            "_lk", "_rk", F.lit(None).cast("array<int>").alias("_idx"),
-            F.lit(None).cast("array<double>").alias("_val"), no_k.alias("_k"),
-            dealt("_lk", batches).alias("_batch"), dealt("_rk", slices).alias("_slice")))
-    best = (rows.repartitionById(batches * slices, F.col("_batch") * slices + F.col("_slice"))
-            .sortWithinPartitions(F.col("_rk").asc_nulls_first(), F.col("_lk").asc_nulls_last())
-            .select("_lk", "_rk", "_idx", "_val", "_k")
-            .mapInPandas(_score_partition(dim), "_lk long, _rk long, score double, _k int, rank int"))
+        rows = rows.unionByName(exclude.dropna(subset=["_lk", "_rk"]).select("_lk", "_rk", batch, every), allowMissingColumns=True)
+    best = (rows.repartitionById(batches * slices, F.col("_batch") * slices + F.col("_slice")).drop("_batch")
+            .mapInArrow(_searcher(space.table_path("blocks"), space.table_path("bounds"), dim, slices),
+                        "_lk long, _rk long, score double, _k int, rank int"))
     if slices > 1:
         by_score = Window.partitionBy("_lk").orderBy(F.round("score", 9).desc(), F.col("_rk").asc())
         best = best.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= F.col("_k"))

@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins at run
@@ -55,6 +56,13 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def arrow_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a shared folder, for tasks that read written tables themselves."""
+    if ":" not in uri:
+        return fs.LocalFileSystem(), uri
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", uri)))
+
+
 class Workspace:
     """A fresh folder under the shared folder where one job run writes tables.
 

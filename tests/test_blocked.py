@@ -1,6 +1,7 @@
-"""Blocked top-k against a plain matrix product, with small pieces, ties and barred pairs."""
+"""Blocked top-k against a plain matrix product, with small blocks, ties and barred pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cartwise.operators import blocked
@@ -8,13 +9,14 @@ from cartwise.operators import blocked
 DIM = 6
 
 
+def _sparse(matrix):
+    at = [np.flatnonzero(row) for row in matrix]
+    return [(i, p.tolist(), matrix[i][p].tolist()) for i, p in enumerate(at)]
+
+
 def _vectors(spark, key, matrix, ks=None):
-    rows = []
-    for i, row in enumerate(matrix):
-        at = np.flatnonzero(row)
-        rows.append((i, at.tolist(), row[at].tolist()) + ((int(ks[i]),) if ks is not None else ()))
-    return spark.createDataFrame(rows, f"{key} long, _idx array<int>, _val array<double>"
-                                 + (", _k int" if ks is not None else ""))
+    rows = [r if ks is None else (*r, int(ks[r[0]])) for r in _sparse(matrix)]
+    return spark.createDataFrame(rows, f"{key} long, _idx array<int>, _val array<double>" + (", _k int" if ks is not None else ""))
 
 
 def _expected(left, right, ks, barred):
@@ -26,29 +28,51 @@ def _expected(left, right, ks, barred):
     return out
 
 
-@pytest.mark.parametrize("piece_cells,smallest_slice", [(4_000_000, 4096), (120, 4096), (120, 20)])
-def test_best_rows_match_the_full_product(spark, monkeypatch, piece_cells, smallest_slice):
-    """k is larger than a piece for some rows, and many scores tie across pieces."""
-    monkeypatch.setattr(blocked, "SMALLEST_SLICE", smallest_slice)
+@pytest.mark.parametrize("block_rows", [4096, 30, 7])
+def test_best_rows_match_the_full_product(spark, block_rows):
+    """k is larger than a block for some rows, and many scores tie across blocks."""
     random = np.random.default_rng(3)
     left, right = random.integers(0, 3, (15, DIM)).astype(float), random.integers(-1, 2, (90, DIM)).astype(float)
     right[7] = 0
     ks = random.integers(0, 100, 15)
     barred = {(int(i), int(j)) for i, j in zip(random.integers(0, 15, 300), random.integers(0, 95, 300))}
-    exclude = spark.createDataFrame([*barred, *list(barred)[:5], (3, None)], "_lk long, _rk long")
-    scorer = blocked._score_partition
+    exclude = spark.createDataFrame([*barred, *list(barred)[:5], (3, None), (99, 4)], "_lk long, _rk long")
+    got = blocked.blocked_top_k(_vectors(spark, "_lk", left, ks), _vectors(spark, "_rk", right), DIM, exclude=exclude,
+                                block_rows=block_rows)
+    assert {(r._lk, r._rk, r.rank) for r in got.collect()} == _expected(left, right, ks, barred)
 
-    def in_small_pieces(dim):
-        run = scorer(dim)
 
-        def limited(frames):
-            blocked.PIECE_CELLS = piece_cells
-            return run(frames)
-        return limited
+def _table(key, matrix):
+    return pa.Table.from_pylist([dict(zip((key, "_idx", "_val"), r)) for r in _sparse(matrix)],
+                                pa.schema([(key, pa.int64()), ("_idx", pa.list_(pa.int32())), ("_val", pa.list_(pa.float64()))]))
 
-    monkeypatch.setattr(blocked, "_score_partition", in_small_pieces)
-    got = blocked.blocked_top_k(_vectors(spark, "_lk", left, ks), _vectors(spark, "_rk", right), DIM, exclude=exclude)
-    assert {(r._lk, r._rk, r.rank) for r in got.collect()} == _expected(left, right, ks, barred)
+
+@pytest.mark.parametrize("kind", ["lengths", "topics"])
+def test_blocks_are_skipped_but_never_too_early(kind):
+    """Long vectors first, or blocks about different positions: few are read, and no better row is missed."""
+    random = np.random.default_rng(5)
+    right = random.normal(size=(2000, 40))
+    if kind == "lengths":
+        right *= (1 / np.arange(1, 2001))[:, None]
+    else:
+        right = np.abs(right) * (np.arange(40) // 4 == np.arange(2000)[:, None] // 200)
+    left = random.normal(size=(30, 40)) if kind == "lengths" else np.abs(random.normal(size=(30, 40))) * (np.arange(40) < 4)
+    rows, read = _table("_rk", right), []
+    packed = [pa.Table.from_batches([blocked.pack(rows.slice(b * 100, 100).append_column("_block", pa.array([b] * 100)))]) for b in range(20)]
+    boxes = blocked.boxes(pa.concat_tables(packed))
+
+    def load(b):
+        read.append(b)
+        return blocked.unpack(packed[b])
+
+    batch = blocked.Batch(_table("_lk", left).append_column("_k", pa.array([10] * 30, pa.int32())),
+                          pa.table({"_lk": pa.array([], pa.int64()), "_rk": pa.array([], pa.int64())}), 40)
+    for box in boxes:
+        assert (batch.bounds(box) >= (left @ right[box.block * 100:box.block * 100 + 100].T).max(axis=1) - 1e-12).all()
+    batch.search(boxes, load)
+    got = {(r["_lk"], r["_rk"], r["rank"]) for part in batch.ranked() for r in part.to_pylist()}
+    assert got == _expected(left, right, [10] * 30, set())
+    assert len(read) <= 5
 
 
 def test_no_rows_on_either_side(spark):
