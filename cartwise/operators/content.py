@@ -140,6 +140,24 @@ def similar_products(profiles: DataFrame, vectors: DataFrame, catalog: DataFrame
     return top.select(F.col("_lk").alias("customer_id"), "rank", F.col("_rk").alias("product_id"), "score")
 
 
+def similar_for(requests: DataFrame, profiles: DataFrame, vectors: DataFrame, catalog: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Similar products of the customers who ask, and of no others."""
+    asked = profiles.join(requests.select("customer_id").distinct(), "customer_id", "left_semi")
+    return similar_products(asked, vectors, catalog, vocabulary)
+
+
+def alike_products(vectors: DataFrame, vocabulary: DataFrame, topn: int = 10) -> DataFrame:
+    """(product_id, rank, alike_product_id, score): the products described most like each one.
+
+    Products that share no term are not alike, so a list can be short or missing.
+    """
+    rows = _sparse_rows(vectors, "product_id", vocabulary)
+    itself = vectors.select(F.col("product_id").alias("_lk"), F.col("product_id").alias("_rk")).distinct()
+    top = blocked_top_k(rows.withColumnRenamed("product_id", "_lk"), rows.withColumnRenamed("product_id", "_rk"),
+                        max(vocabulary.count(), 1), topn, itself)
+    return top.filter(F.col("score") > 0).select(F.col("_lk").alias("product_id"), "rank", F.col("_rk").alias("alike_product_id"), "score")
+
+
 def recommend_from_similar(requests: DataFrame, similar: DataFrame) -> DataFrame:
     """Answer requests from their customer's similar products, skipping each ignore list."""
     joined = requests.select("request_id", "customer_id", "topn", "ignore_products").join(

@@ -60,6 +60,20 @@ class Factors:
             self.cached_rows.unpersist(False)
             self.cached_rows = None
 
+    def save(self, path: str) -> None:
+        factor_table(self).write.partitionBy("side").parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Factors:
+        """Factors saved by :meth:`save`, without a new fit."""
+        rows = spark.read.parquet(path)
+
+        def side(name: str, key: str, factors: str) -> DataFrame:
+            return rows.filter(F.col("side") == name).select(F.col("id").alias(key), F.col("factors").alias(factors))
+
+        return cls(rows.filter(F.col("side") == "sigma").first()["factors"], side("customer", "customer_id", "u"),
+                   side("product", "product_id", "v"))
+
     def scaled_customers(self) -> DataFrame:
         """(customer_id, u * sigma), so a score is a plain dot product with v."""
         s = F.array(*[F.lit(float(x)) for x in self.sigma])

@@ -117,8 +117,7 @@ class PurchaseData:
 
     def similar_for(self, requests: DataFrame) -> DataFrame:
         """Similar products of the customers who ask, and of no others."""
-        asked = self.profiles.join(requests.select("customer_id").distinct(), "customer_id", "left_semi")
-        return content.similar_products(asked, self.vectors, self.catalog, self.vocabulary)
+        return content.similar_for(requests, self.profiles, self.vectors, self.catalog, self.vocabulary)
 
     # --- SVD model -----------------------------------------------------------
 

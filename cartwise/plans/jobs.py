@@ -16,6 +16,7 @@ from ..operators import (also_bought, approx, cleaning, content, encoding, evalu
 from ..sources.csv import csv_scan, csv_sink, purchase_log_csv
 from ..sources import tables
 from .context import PurchaseData
+from .saved_models import SavedModels, load_models
 from ..session import Workspace
 
 
@@ -205,6 +206,12 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return PurchaseData(spark, data_dir).similar
 
 
+def text_alike_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the ten described most alike, so that new products have neighbours too."""
+    d = PurchaseData(spark, data_dir)
+    return content.alike_products(d.vectors, d.vocabulary)
+
+
 def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored vectors of every product named in any request's ignore list."""
     d = PurchaseData(spark, data_dir)
@@ -386,13 +393,21 @@ def model_customer_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve every valid request with its model; verbose requests get product details."""
     d = PurchaseData(spark, data_dir, "recommendation_batch")
-    validated = d.work.write(requests.validate_requests(tables.rec_requests(spark, data_dir)), "requests")
-    d.work.write(requests.rejected_requests(validated), "rejected_requests")
-    answers = serve_requests(d, requests.valid_requests(validated))
-    return d.work.write(answers, "recommendations")
+    return _serve_batch(d.work, d, tables.rec_requests(spark, data_dir))
+
+
+def serve_saved_models(spark: SparkSession, models_dir: str, asked: DataFrame) -> DataFrame:
+    """Serve requests from models saved earlier by ``save_models``; no purchase line is read and nothing is fitted."""
+    return _serve_batch(Workspace(spark, "saved_models_serving"), load_models(spark, models_dir), asked)
+
+
+def _serve_batch(work: Workspace, models: PurchaseData | SavedModels, asked: DataFrame) -> DataFrame:
+    validated = work.write(requests.validate_requests(asked), "requests")
+    work.write(requests.rejected_requests(validated), "rejected_requests")
+    return work.write(serve_requests(models, requests.valid_requests(validated)), "recommendations")
 
 
-def serve_requests(d: PurchaseData, valid: DataFrame) -> DataFrame:
+def serve_requests(d: PurchaseData | SavedModels, valid: DataFrame) -> DataFrame:
     """Answers of the three models to valid requests, with details when verbose."""
     parts = [
         (popularity.MODEL_NAME, lambda r: popularity.recommend_popular(r, d.popularity)),
