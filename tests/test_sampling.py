@@ -24,6 +24,13 @@ def after_lists(df):
     return plan.split("MapInArrow")[0]
 
 
+def test_unpurchased_products_are_not_shuffled(spark, tables):
+    asked = spark.createDataFrame([(c,) for c in (1, 1, 2, 3, 4, 5)], "customer_id long")
+    found = sampling.unpurchased_products(asked, *tables)
+    assert sorted(map(tuple, found.collect())) == sorted((c, p) for c, basket in BOUGHT.items() for p in PRODUCTS if p not in basket)
+    assert "Exchange" not in after_lists(found) and "Join" not in after_lists(found)
+
+
 def test_negative_samples_are_the_first_unbought_draws(tables, monkeypatch):
     monkeypatch.setattr(sampling, "HELD_OUT", 2)  # customers are dealt to several tasks
     catalog, bought = tables
