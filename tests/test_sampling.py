@@ -3,7 +3,7 @@
 import pytest
 
 from cartwise.functions.hashing import stable_hash_py
-from cartwise.operators import sampling
+from cartwise.operators import evaluation, sampling
 
 PRODUCTS = [3 * k - 7 for k in range(40)]
 BOUGHT = {1: PRODUCTS[:5], 2: PRODUCTS[4:38], 3: PRODUCTS, 4: [PRODUCTS[0], 1000]}
@@ -48,3 +48,26 @@ def test_negative_samples_are_the_first_unbought_draws(tables, monkeypatch):
     rows = [tuple(r) for r in found.collect()]
     assert set(rows) == expected and len(rows) == len(expected)
     assert "Exchange" not in after_lists(found) and "Join" not in after_lists(found)
+
+
+def test_candidates_are_counted_where_they_are(spark, tables):
+    """Made-up scores; only counts for each test pair leave the tasks."""
+    catalog, bought = tables
+    held_out = bought.filter("customer_id in (1, 4)")
+    candidates = sampling.eval_candidates(held_out, sampling.negative_samples(held_out, bought, catalog, size=10))
+    values = {p: float(p * p % 11) for p in PRODUCTS[1:]}
+    scores = spark.createDataFrame(list(values.items()), "product_id long, score double")
+    rows = [tuple(r) for r in candidates.collect()]
+
+    def expected(customers):
+        place = {}
+        for c, p, _, _ in rows:
+            ahead = [n for d, q, n, own in rows if (d, q) == (c, p) and not own and n in values
+                     and (-values[n], n) < (-values.get(p, 0), p)]
+            place[c, p] = len(ahead) if c in customers and p in values else -1
+        return place
+
+    for scored, customers in ((evaluation.score_by_product(candidates, scores), (1, 4)),):
+        found = evaluation.hit_positions(scored)
+        assert {(r.customer_id, r.product_id): r.position for r in found.collect()} == expected(customers)
+        assert after_lists(found).count("Exchange") == 1 and "Window" not in after_lists(found)
