@@ -3,7 +3,7 @@
 import pytest
 
 from cartwise.functions.hashing import stable_hash_py
-from cartwise.operators import evaluation, sampling
+from cartwise.operators import evaluation, factorization, sampling
 
 PRODUCTS = [3 * k - 7 for k in range(40)]
 BOUGHT = {1: PRODUCTS[:5], 2: PRODUCTS[4:38], 3: PRODUCTS, 4: [PRODUCTS[0], 1000]}
@@ -51,12 +51,14 @@ def test_negative_samples_are_the_first_unbought_draws(tables, monkeypatch):
 
 
 def test_candidates_are_counted_where_they_are(spark, tables):
-    """Made-up scores; only counts for each test pair leave the tasks."""
+    """Made-up scores and factors; only counts for each test pair leave the tasks."""
     catalog, bought = tables
     held_out = bought.filter("customer_id in (1, 4)")
     candidates = sampling.eval_candidates(held_out, sampling.negative_samples(held_out, bought, catalog, size=10))
     values = {p: float(p * p % 11) for p in PRODUCTS[1:]}
     scores = spark.createDataFrame(list(values.items()), "product_id long, score double")
+    factors = factorization.Factors([2.0], spark.createDataFrame([(1, [0.5])], "customer_id long, u array<double>"),
+                                    spark.createDataFrame([(p, [v]) for p, v in values.items()], "product_id long, v array<double>"))
     rows = [tuple(r) for r in candidates.collect()]
 
     def expected(customers):
@@ -67,7 +69,8 @@ def test_candidates_are_counted_where_they_are(spark, tables):
             place[c, p] = len(ahead) if c in customers and p in values else -1
         return place
 
-    for scored, customers in ((evaluation.score_by_product(candidates, scores), (1, 4)),):
+    for scored, customers in ((evaluation.score_by_product(candidates, scores), (1, 4)),
+                              (factorization.score_candidates(factors, candidates), (1,))):
         found = evaluation.hit_positions(scored)
         assert {(r.customer_id, r.product_id): r.position for r in found.collect()} == expected(customers)
         assert after_lists(found).count("Exchange") == 1 and "Window" not in after_lists(found)
