@@ -25,4 +25,7 @@ def score_order(score: str, key: str) -> list[Column]:
 def outranks(score_a: Column, key_a: Column, score_b: Column, key_b: Column) -> Column:
     """True where (score_a, key_a) comes before (score_b, key_b) in score order."""
     ra, rb = F.round(score_a, SCORE_DECIMALS), F.round(score_b, SCORE_DECIMALS)
-    return (ra > rb) | ((ra == rb) & (key_a < key_b))
+    # Rounding costs far more than comparing, and only scores this close can change places by it.
+    near = 10 * 10.0 ** -SCORE_DECIMALS
+    return (F.when(score_a > score_b + near, True).when(score_b > score_a + near, False)
+            .otherwise((ra > rb) | ((ra == rb) & (key_a < key_b))))
