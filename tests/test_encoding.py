@@ -1,5 +1,7 @@
 """One-hot features of labelled purchases, and their reuse for later rows."""
 
+from pyspark.sql import functions as F
+
 from cartwise.operators import encoding
 from cartwise.plans import jobs
 from cartwise.sources.tables import LABELLED_BUYS
@@ -29,6 +31,23 @@ def test_saved_tables_encode_later_rows(spark):
     assert (row["size"], row.indices, row["values"]) == (7, [1, 3], [1.0, 1.0])
 
 
+def test_dense_vectors_become_sparse(spark):
+    nan = float("nan")
+    dense = [("a", [0.0, 2.0, -0.0, nan, 0.0]), ("b", None), ("c", []), ("d", [0.0, 0.0]), ("e", [-1.5]), ("f", [0.0, None])]
+    df = spark.createDataFrame(dense, "name string, features array<double>").coalesce(1)
+    found = {r.name: (r["size"], r["indices"], str(r["values"])) for r in encoding.dense_to_sparse(df, "features").collect()}
+    assert found == {"a": (5, [1, 3], "[2.0, nan]"), "b": (None, None, "None"), "c": (0, [], "[]"), "d": (2, [], "[]"),
+                     "e": (1, [0], "[-1.5]"), "f": (2, [1], "[None]")}
+
+
+def test_wide_vectors_are_converted_in_batches(spark):
+    wide = spark.range(2000, numPartitions=4).select("id", F.concat(
+        F.array_repeat(F.lit(0.0), F.col("id").cast("int")), F.array(F.lit(3.0)),
+        F.array_repeat(F.lit(0.0), (19_999 - F.col("id")).cast("int"))).alias("features"))
+    rows = encoding.dense_to_sparse(wide, "features").collect()
+    assert len(rows) == 2000 and all((r["size"], r["indices"], r["values"]) == (20_000, [r.id], [3.0]) for r in rows)
+
+
 def test_buy_probability_ranks_buyers_first(spark, data_root):
     scored = jobs.buy_propensity_model(spark, f"{data_root}/sf0.01").toPandas()
     ranks = scored["probability"].rank()
