@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+FILE_ROWS = 500_000  # as texts may hold line breaks, a file is read by one task
 EMPTY_MARK = "\x00"  # what a quoted empty text reads as, so that it isn't taken for a null
 
 # Fields of a raw purchase log that stand for a missing value, besides the empty one.
@@ -35,8 +36,8 @@ CSV_OPTIONS = {
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write df as a folder of headed CSV files."""
-    df.write.mode(mode).options(**CSV_OPTIONS, emptyValue='""').csv(path)
+    """Write df as a folder of headed CSV files, none longer than :data:`FILE_ROWS`."""
+    df.write.mode(mode).options(**CSV_OPTIONS, emptyValue='""', maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from cartwise.operators import interactions as inter
 from cartwise.plans.context import PurchaseData
+from cartwise.sources import csv
 from cartwise.sources.csv import purchase_log_csv
 
 # Made-up purchase lines with quoted names, missing attributes and unusable keys.
@@ -68,3 +69,12 @@ def test_a_log_without_a_needed_column_is_refused(spark, tmp_path):
     (tmp_path / "lines.csv").write_text(",customer_id,transaction,prod_name,prod_cat,prod_attr\n1,1,1,a,b,c\n")
     with pytest.raises(ValueError, match="product_id"):
         purchase_log_csv(spark, str(tmp_path))
+
+
+def test_a_long_table_is_saved_as_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "FILE_ROWS", 30)
+    rows = spark.range(100, numPartitions=1).selectExpr("id", "concat('line\n', id) as text")
+    csv.csv_sink(rows, str(tmp_path / "saved"))
+    assert len(list((tmp_path / "saved").glob("*.csv"))) == 4
+    back = csv.csv_scan(spark, str(tmp_path / "saved"), "id long, text string")
+    assert sorted(tuple(r) for r in back.collect()) == [(k, f"line\n{k}") for k in range(100)]
