@@ -80,3 +80,28 @@ def test_no_rows_on_either_side(spark):
     none = np.empty((0, DIM))
     for left, right in ((some, none), (none, some), (none, none)):
         assert blocked.blocked_top_k(_vectors(spark, "_lk", left), _vectors(spark, "_rk", right), DIM, 3).isEmpty()
+
+
+def test_groups_of_a_block_are_skipped_but_never_too_early():
+    """One block about ten topics: rows about other topics are not scored, and barred pairs stay out."""
+    random = np.random.default_rng(8)
+    topic = np.arange(2560) // 256
+    right = np.abs(random.normal(size=(2560, 40))) * (np.arange(40) // 4 == topic[:, None])
+    left = np.abs(random.normal(size=(30, 40))) * (np.arange(40) < 4)
+    rows = _table("_rk", right)
+    packed = pa.Table.from_batches([blocked.pack(rows.append_column("_block", pa.array([0] * 2560)))])
+    block, scored = blocked.unpack(packed), []
+
+    class Seen(np.ndarray):
+        def __matmul__(self, other):
+            scored.append(len(self))
+            return np.asarray(self) @ other
+
+    block = block._replace(groups=[g._replace(matrix=g.matrix.view(Seen)) for g in block.groups])
+    barred = {(i, j) for i in range(0, 30, 3) for j in range(0, 256, 2)}
+    batch = blocked.Batch(_table("_lk", left).append_column("_k", pa.array([10] * 30, pa.int32())),
+                          pa.table({"_lk": [i for i, _ in barred], "_rk": [j for _, j in barred]}), 40)
+    batch.search(blocked.boxes(packed), lambda _: block)
+    got = {(r["_lk"], r["_rk"], r["rank"]) for part in batch.ranked() for r in part.to_pylist()}
+    assert got == _expected(left, right, [10] * 30, barred)
+    assert sum(scored) < 1280
