@@ -47,6 +47,21 @@ def test_randomized_svd_close_to_exact(data):
     assert np.all(np.diff(got) <= 1e-9)
 
 
+def test_randomized_svd_passes_over_the_customers_once_an_iteration(data):
+    """Joining every cell with its factors, and each step's small products, took more than a hundred jobs."""
+    context = data.matrix.sparkSession.sparkContext
+    context.setJobGroup("randomized-svd", "one pass an iteration")
+    try:
+        found = factorization.randomized_svd(data.matrix)
+        assert len(context.statusTracker().getJobIdsForGroup("randomized-svd")) < 60
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    a = _dense(data.matrix)
+    v = np.array([r.v for r in found.products.orderBy("product_id").collect()])
+    np.testing.assert_allclose(np.linalg.norm(a @ v[:, :3], axis=0), found.sigma[:3], rtol=1e-6)
+    np.testing.assert_allclose(v.T @ v, np.eye(len(found.sigma)), atol=1e-9)
+
+
 def test_negative_samples_are_unbought_distinct_and_full(data):
     negs = data.negatives.toPandas()
     bought = set(map(tuple, data.interactions.select("customer_id", "product_id").toPandas().to_numpy()))
